@@ -27,12 +27,14 @@ def prefix_sum(
     weight: Column,
     out: str,
     partitions: int | None = None,
+    total_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows strictly before each row.
 
     The order must be total (break ties in ``order_by``) unless equal keys are
     meant to be summed in an arbitrary order. Rows with equal sort keys land in
     the same range partition, so the per-partition offsets are exact.
+    ``total_out``, if given, receives the sum of ``weight`` over all rows.
     """
     n = partitions or _partition_count(df)
     parts = (
@@ -57,12 +59,14 @@ def prefix_sum(
             ),
             F.lit(0),
         ).alias("_rank_offset"),
+        F.sum("_rank_total").over(Window.partitionBy()).alias("_rank_grand"),
     )
-    return (
-        local.join(F.broadcast(offsets), _PART)
-        .withColumn(out, (F.col("_rank_local") + F.col("_rank_offset")).cast("long"))
-        .drop(_PART, "_rank_w", "_rank_local", "_rank_offset")
+    result = local.join(F.broadcast(offsets), _PART).withColumn(
+        out, (F.col("_rank_local") + F.col("_rank_offset")).cast("long")
     )
+    if total_out:
+        result = result.withColumn(total_out, F.col("_rank_grand").cast("long"))
+    return result.drop(_PART, "_rank_w", "_rank_local", "_rank_offset", "_rank_grand")
 
 
 def global_row_number(
@@ -76,19 +80,21 @@ def global_row_number(
 
 
 def competition_rank(
-    df: DataFrame, value: str, out: str, ascending: bool = True
+    df: DataFrame, value: str, out: str, ascending: bool = True, total_out: str | None = None
 ) -> DataFrame:
     """Add ``out`` = 1 + number of rows whose ``value`` sorts strictly before.
 
     Equal values share the lowest rank. Rows are first collapsed to one row per
     distinct value (a partial aggregation, so a value held by a large share of
     rows costs one row), the distinct values are ranked with ``prefix_sum`` and
-    the ranks are joined back on the value.
+    the ranks are joined back on the value. ``total_out`` receives the row count.
     """
     order = F.col(value).asc_nulls_first() if ascending else F.col(value).desc_nulls_last()
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rank_n"))
-    ranks = prefix_sum(counts, [order], F.col("_rank_n"), "_rank_before").select(
-        F.col(value).alias("_rank_value"), (F.col("_rank_before") + 1).alias(out)
+    ranked = prefix_sum(counts, [order], F.col("_rank_n"), "_rank_before", total_out="_rank_all")
+    extra = [F.col("_rank_all").alias(total_out)] if total_out else []
+    ranks = ranked.select(
+        F.col(value).alias("_rank_value"), (F.col("_rank_before") + 1).alias(out), *extra
     )
     return df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"])).drop("_rank_value")
 

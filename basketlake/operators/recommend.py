@@ -112,17 +112,21 @@ def co_purchase_counts(
     symmetric in its two products. ``products`` restricts the anchors.
     """
     counts = basket_counts(lines, basket, product)
-    anchors = _anchor_counts(counts, products, lines, product).select(
-        F.col(basket).alias("_b"), F.col(product).alias(PRODUCT), F.col("n").alias("_na")
-    )
-    targets = counts.select(
-        F.col(basket).alias("_b"), F.col(product).alias(TARGET), F.col("n").alias("_nt")
-    )
+    return _pair_scores(counts, _anchor_counts(counts, products, lines, product), basket, product)
+
+
+def _pair_scores(counts: DataFrame, anchors: DataFrame, basket: str, product: str) -> DataFrame:
+    """Join anchor rows to every row of the same receipt and sum ``n_a * n_t``.
+
+    When every product is an anchor both join sides are the same plan, so the
+    receipt shuffle is computed once and reused for the two sides.
+    """
+    a, t = anchors.alias("a"), counts.alias("t")
     return (
-        anchors.join(targets, "_b")
-        .where(F.col(PRODUCT) != F.col(TARGET))
-        .groupBy(PRODUCT, TARGET)
-        .agg(F.sum(F.col("_na") * F.col("_nt")).cast("long").alias("score"))
+        a.join(t, F.col(f"a.{basket}") == F.col(f"t.{basket}"))
+        .where(F.col(f"a.{product}") != F.col(f"t.{product}"))
+        .groupBy(F.col(f"a.{product}").alias(PRODUCT), F.col(f"t.{product}").alias(TARGET))
+        .agg(F.sum(F.col("a.n") * F.col("t.n")).cast("long").alias("score"))
     )
 
 
@@ -133,19 +137,12 @@ def shared_receipt_counts(
     product: str = PRODUCT,
 ) -> DataFrame:
     """Like ``co_purchase_counts`` but each receipt counts once per pair."""
-    distinct = lines.where(F.col(basket).isNotNull() & F.col(product).isNotNull()).select(
-        basket, product
-    ).distinct().withColumn("n", F.lit(1))
-    anchors = _anchor_counts(distinct, products, lines, product).select(
-        F.col(basket).alias("_b"), F.col(product).alias(PRODUCT)
-    )
-    targets = distinct.select(F.col(basket).alias("_b"), F.col(product).alias(TARGET))
-    return (
-        anchors.join(targets, "_b")
-        .where(F.col(PRODUCT) != F.col(TARGET))
-        .groupBy(PRODUCT, TARGET)
-        .agg(F.count(F.lit(1)).alias("score"))
+    distinct = (
+        lines.where(F.col(basket).isNotNull() & F.col(product).isNotNull())
+        .groupBy(basket, product)
+        .agg(F.lit(1).alias("n"))
     )
+    return _pair_scores(distinct, _anchor_counts(distinct, products, lines, product), basket, product)
 
 
 def rank_targets(scores: DataFrame, k: int = 5, key: str = PRODUCT, target: str = TARGET) -> DataFrame:
