@@ -130,6 +130,11 @@ def _pair_scores(counts: DataFrame, anchors: DataFrame, basket: str, product: st
     )
 
 
+def co_purchase_from_counts(counts: DataFrame, basket: str, item: str) -> DataFrame:
+    """Pair scores from precomputed ``(basket, item, n)`` counts, all items anchors."""
+    return _pair_scores(counts, counts, basket, item)
+
+
 def shared_receipt_counts(
     lines: DataFrame,
     products: Ids = None,
