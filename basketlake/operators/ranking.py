@@ -79,23 +79,33 @@ def global_row_number(
     )
 
 
-def competition_rank(
+def value_ranks(
     df: DataFrame, value: str, out: str, ascending: bool = True, total_out: str | None = None
 ) -> DataFrame:
-    """Add ``out`` = 1 + number of rows whose ``value`` sorts strictly before.
+    """``(value, out)``: competition rank of every distinct value of ``df[value]``.
 
-    Equal values share the lowest rank. Rows are first collapsed to one row per
-    distinct value (a partial aggregation, so a value held by a large share of
-    rows costs one row), the distinct values are ranked with ``prefix_sum`` and
-    the ranks are joined back on the value. ``total_out`` receives the row count.
+    Rows are first collapsed to one row per distinct value (a partial
+    aggregation, so a value held by a large share of rows costs one row) and
+    the distinct values are ranked with ``prefix_sum``. ``total_out``
+    receives the number of rows of ``df``.
     """
     order = F.col(value).asc_nulls_first() if ascending else F.col(value).desc_nulls_last()
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rank_n"))
     ranked = prefix_sum(counts, [order], F.col("_rank_n"), "_rank_before", total_out="_rank_all")
     extra = [F.col("_rank_all").alias(total_out)] if total_out else []
-    ranks = ranked.select(
-        F.col(value).alias("_rank_value"), (F.col("_rank_before") + 1).alias(out), *extra
-    )
+    return ranked.select(value, (F.col("_rank_before") + 1).alias(out), *extra)
+
+
+def competition_rank(
+    df: DataFrame, value: str, out: str, ascending: bool = True, total_out: str | None = None
+) -> DataFrame:
+    """Add ``out`` = 1 + number of rows whose ``value`` sorts strictly before.
+
+    Equal values share the lowest rank. The ranks of the distinct values
+    (``value_ranks``) are joined back on the value; ``total_out`` receives the
+    row count.
+    """
+    ranks = value_ranks(df, value, out, ascending, total_out).withColumnRenamed(value, "_rank_value")
     return df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"])).drop("_rank_value")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.operators.ranking import global_row_number, top_k_per_group
+from basketlake.session import checkpoint_root
 
 Ids = Union[None, int, str, Iterable, DataFrame]
 
@@ -253,8 +254,11 @@ def popularity_ranking(
     )
     if candidates is not None:
         popularity = popularity.join(candidates.select(PRODUCT).distinct(), PRODUCT, "left_semi")
+    # One row per product: materialised once so the range sampling and the
+    # ranking passes read it instead of re-scanning the sales lines.
+    checkpoint_root(lines.sparkSession)
     return global_row_number(
-        popularity, [F.col("score").desc(), F.col(PRODUCT).asc_nulls_last()]
+        popularity.checkpoint(), [F.col("score").desc(), F.col(PRODUCT).asc_nulls_last()]
     )
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.amounts import gross_amount, hours_between, net_amount, utc_date
 from basketlake.functions.text import normalised_label
-from basketlake.operators.ranking import competition_rank, top_k_per_group
+from basketlake.operators.ranking import top_k_per_group, value_ranks
 from basketlake.plans.masterdata import current_lines
-from basketlake.session import read_table
+from basketlake.session import checkpoint_root, read_table
 
 LATE_AFTER_HOURS = 48
 
@@ -162,9 +162,13 @@ def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("sale_id").alias("receipts"),
         F.sum(net_amount()).alias("net"),
     )
-    ranked = competition_rank(base, "last_sold_at", "_r", total_out="_n")
-    ranked = competition_rank(ranked, "receipts", "_f")
-    ranked = competition_rank(ranked, "net", "_m")
+    # One row per customer, ranked three times: materialise it once.
+    checkpoint_root(spark)
+    base = base.checkpoint()
+    recency = value_ranks(base, "last_sold_at", "_r", total_out="_n")
+    frequency = value_ranks(base, "receipts", "_f")
+    monetary = value_ranks(base, "net", "_m")
+    ranked = base.join(recency, "last_sold_at").join(frequency, "receipts").join(monetary, "net")
     return ranked.select(
         "customer_id",
         "last_sold_at",
