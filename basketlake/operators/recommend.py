@@ -255,11 +255,12 @@ def popularity_ranking(
     if candidates is not None:
         popularity = popularity.join(candidates.select(PRODUCT).distinct(), PRODUCT, "left_semi")
     # One row per product: materialised once so the range sampling and the
-    # ranking passes read it instead of re-scanning the sales lines.
+    # ranking passes read it instead of re-scanning the sales lines, and the
+    # ranking itself once because up-sell reads it twice.
     checkpoint_root(lines.sparkSession)
     return global_row_number(
         popularity.checkpoint(), [F.col("score").desc(), F.col(PRODUCT).asc_nulls_last()]
-    )
+    ).checkpoint()
 
 
 def cold_start(lines: DataFrame, k: int = 5, product: str = PRODUCT) -> DataFrame:
