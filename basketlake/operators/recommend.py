@@ -113,15 +113,13 @@ def co_purchase_counts(
     symmetric in its two products. ``products`` restricts the anchors.
     """
     counts = basket_counts(lines, basket, product)
+    if products is None:
+        return _symmetric_pair_scores(counts, basket, product)
     return _pair_scores(counts, _anchor_counts(counts, products, lines, product), basket, product)
 
 
 def _pair_scores(counts: DataFrame, anchors: DataFrame, basket: str, product: str) -> DataFrame:
-    """Join anchor rows to every row of the same receipt and sum ``n_a * n_t``.
-
-    When every product is an anchor both join sides are the same plan, so the
-    receipt shuffle is computed once and reused for the two sides.
-    """
+    """Join anchor rows to every row of the same receipt and sum ``n_a * n_t``."""
     a, t = anchors.alias("a"), counts.alias("t")
     return (
         a.join(t, F.col(f"a.{basket}") == F.col(f"t.{basket}"))
@@ -131,9 +129,35 @@ def _pair_scores(counts: DataFrame, anchors: DataFrame, basket: str, product: st
     )
 
 
+def _symmetric_pair_scores(counts: DataFrame, basket: str, product: str) -> DataFrame:
+    """All ordered pair scores from half the work.
+
+    ``score(a, t) == score(t, a)``, so receipts are joined only into pairs
+    with ``a < t``, those are summed, and each sum is emitted in both
+    directions afterwards. Both join sides are the same plan, so the receipt
+    shuffle is computed once and reused.
+    """
+    a, t = counts.alias("a"), counts.alias("t")
+    half = (
+        a.join(t, F.col(f"a.{basket}") == F.col(f"t.{basket}"))
+        .where(F.col(f"a.{product}") < F.col(f"t.{product}"))
+        .groupBy(F.col(f"a.{product}").alias("_lo"), F.col(f"t.{product}").alias("_hi"))
+        .agg(F.sum(F.col("a.n") * F.col("t.n")).cast("long").alias("score"))
+    )
+    both = F.explode(
+        F.array(
+            F.struct(F.col("_lo").alias(PRODUCT), F.col("_hi").alias(TARGET)),
+            F.struct(F.col("_hi").alias(PRODUCT), F.col("_lo").alias(TARGET)),
+        )
+    )
+    return half.select(both.alias("_pair"), "score").select(
+        F.col(f"_pair.{PRODUCT}").alias(PRODUCT), F.col(f"_pair.{TARGET}").alias(TARGET), "score"
+    )
+
+
 def co_purchase_from_counts(counts: DataFrame, basket: str, item: str) -> DataFrame:
     """Pair scores from precomputed ``(basket, item, n)`` counts, all items anchors."""
-    return _pair_scores(counts, counts, basket, item)
+    return _symmetric_pair_scores(counts, basket, item)
 
 
 def shared_receipt_counts(
@@ -148,6 +172,8 @@ def shared_receipt_counts(
         .groupBy(basket, product)
         .agg(F.lit(1).alias("n"))
     )
+    if products is None:
+        return _symmetric_pair_scores(distinct, basket, product)
     return _pair_scores(distinct, _anchor_counts(distinct, products, lines, product), basket, product)
 
 
