@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.recommend import BASKET, PRODUCT, TARGET
+from basketlake.operators.recommend import BASKET, PRODUCT, TARGET, co_purchase_from_counts
 
 
 def receipt_items(lines: DataFrame, basket: str = BASKET, product: str = PRODUCT) -> DataFrame:
@@ -35,12 +35,9 @@ def receipt_count(items: DataFrame) -> int:
 def pair_measures(items: DataFrame, n_receipts: int, min_receipts: int = 5) -> DataFrame:
     """Support, confidence and lift of every ordered pair on at least ``min_receipts`` receipts."""
     per_product = items.groupBy(PRODUCT).agg(F.count(F.lit(1)).alias("_r"))
-    a, t = items.alias("a"), items.alias("t")
     pairs = (
-        a.join(t, F.col(f"a.{BASKET}") == F.col(f"t.{BASKET}"))
-        .where(F.col(f"a.{PRODUCT}") != F.col(f"t.{PRODUCT}"))
-        .groupBy(F.col(f"a.{PRODUCT}").alias(PRODUCT), F.col(f"t.{PRODUCT}").alias(TARGET))
-        .agg(F.count(F.lit(1)).alias("receipts"))
+        co_purchase_from_counts(items.withColumn("n", F.lit(1)), BASKET, PRODUCT)
+        .withColumnRenamed("score", "receipts")
         .where(F.col("receipts") >= min_receipts)
     )
     ra = per_product.select(PRODUCT, F.col("_r").alias("_ra"))
