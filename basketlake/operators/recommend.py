@@ -289,14 +289,54 @@ def popularity_ranking(
     ).checkpoint()
 
 
+def _top_k(candidates: DataFrame, k: int) -> DataFrame:
+    """First ``k`` of ``(product_id, score)`` by score descending, then id.
+
+    ``orderBy().limit()`` plans as a per-partition top-k followed by a merge
+    of at most ``k`` rows per partition; the ``k`` survivors are numbered in
+    one tiny window.
+    """
+    top = candidates.orderBy(F.col("score").desc(), F.col(PRODUCT).asc_nulls_last()).limit(k)
+    return top.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("score").desc(), F.col(PRODUCT).asc_nulls_last()))
+    )
+
+
 def cold_start(lines: DataFrame, k: int = 5, product: str = PRODUCT) -> DataFrame:
     """The overall ``k`` best sellers: ``(recommended_product_id, score, rank)``."""
-    ranking = popularity_ranking(lines, product=product)
-    return ranking.where(F.col("rank") <= k).select(
+    popularity = (
+        lines.where(F.col(product).isNotNull())
+        .groupBy(F.col(product).alias(PRODUCT))
+        .agg(F.count(F.lit(1)).alias("score"))
+    )
+    return _top_k(popularity, k).select(
         F.col(PRODUCT).alias(TARGET), "score", F.col("rank").cast("int").alias("rank")
     )
 
 
+def _up_sell_single(
+    base: DataFrame, customer_id, k: int, keep_null_product: bool, candidates: DataFrame | None
+) -> DataFrame:
+    """Up-sell for one shopper: popular products minus theirs, then a top-k."""
+    dtype = base.schema[CUSTOMER].dataType
+    source = base if keep_null_product else base.where(F.col(PRODUCT).isNotNull())
+    popularity = source.groupBy(PRODUCT).agg(F.count(F.lit(1)).alias("score"))
+    if candidates is not None:
+        popularity = popularity.join(candidates.select(PRODUCT).distinct(), PRODUCT, "left_semi")
+    owned = (
+        base.where((F.col(CUSTOMER) == F.lit(customer_id).cast(dtype)) & F.col(PRODUCT).isNotNull())
+        .select(PRODUCT)
+        .distinct()
+    )
+    top = _top_k(popularity.join(owned, PRODUCT, "left_anti"), k)
+    return top.select(
+        F.lit(customer_id).cast(dtype).alias(CUSTOMER),
+        F.col(PRODUCT).alias(TARGET),
+        "score",
+        F.col("rank").cast("int").alias("rank"),
+    )
+
+
 def unowned_top_k(
     owned: DataFrame,
     ranking: DataFrame,
@@ -367,6 +407,8 @@ def up_sell(
     ``k``. A shopper who owns every candidate gets no rows.
     """
     base = lines.select(F.col(customer).alias(CUSTOMER), F.col(product).alias(PRODUCT))
+    if isinstance(customers, (int, str)):
+        return _up_sell_single(base, customers, k, keep_null_product, candidates)
     ranking = popularity_ranking(base, keep_null_product, candidates)
     owned = owned_products(base)
     wanted = requested_ids(base, customers, CUSTOMER)

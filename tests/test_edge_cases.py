@@ -99,3 +99,14 @@ def test_results_do_not_depend_on_partitioning(spark, lines):
     spread = lines.repartition(7)
     assert ranked(rec.cross_sell(spread).collect(), "product_id") == CROSS
     assert ranked(rec.up_sell(spread.coalesce(1)).collect(), "customer_id") == UP
+
+
+def test_single_customer_path_matches_the_batch_path(spark, lines):
+    assert ranked(rec.up_sell(lines, customers="99").collect(), "customer_id") == {
+        "99": [("A", 5), ("B", 4), ("C", 3), ("H", 2), ("D", 1)]
+    }
+    for c in UP:
+        assert ranked(rec.up_sell(lines, customers=c).collect(), "customer_id") == {c: UP[c]}
+    single = rec.to_lists(rec.up_sell(lines, customers="1", keep_null_product=True), "customer_id")
+    assert [r["recommended_product_ids"] for r in single.collect()] == [["H", "D", "E", "F"]]
+    assert [tuple(r) for r in rec.cold_start(lines, k=3).collect()] == [("A", 5, 1), ("B", 4, 2), ("C", 3, 3)]
