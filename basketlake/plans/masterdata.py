@@ -206,3 +206,36 @@ def quarantine_receipt_lines(spark: SparkSession, tables_dir: str, lake_root: st
     )
     rejected = spark.read.parquet(quarantine_path).select("line_id", "loaded_at", "reason")
     return clean.unionByName(rejected)
+
+
+def merge_batches(
+    spark: SparkSession,
+    batches,
+    target: str,
+    log: str,
+    key: str = "line_id",
+    version: str = "loaded_at",
+    buckets: int = 16,
+) -> DataFrame:
+    """Merge ``(name, DataFrame)`` batches, in order, into the keyed table at ``target``.
+
+    Each batch keeps its newest row per key and is upserted into the bucketed
+    table: unseen keys are inserted and a stored row is replaced only by a
+    strictly newer version. A batch is recorded in ``log`` once merged, and
+    batches already recorded are skipped, so a restarted run resumes after the
+    last merged batch; replaying a batch anyway changes nothing. ``buckets``
+    sizes the table's hash buckets: a daily batch touches nearly every
+    bucket, so pick it for a few hundred MB to a few GB per bucket.
+    """
+    from basketlake.streaming import tables
+
+    done = tables.merged_batches(spark, log)
+    for name, batch in batches:
+        if name in done:
+            continue
+        tables.upsert(
+            latest_versions(batch, key, version), target, [key],
+            tables.keep_latest(key, version), buckets=buckets, stage_incoming=False,
+        )
+        tables.record_batch(spark, log, name)
+    return tables.read_table(spark, target)
