@@ -47,3 +47,37 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    of the widest shuffle (the receipt self-join output is a few times the
+    input), but never fewer than three waves of tasks and never more than
+    ``MAX_SHUFFLE_PARTITIONS`` (map statuses grow with maps x reducers; past
+    that, larger partitions that spill are cheaper); adaptive execution then
+    coalesces small partitions, converts joins to broadcasts only after
+    measuring the small side, and splits skewed partitions. File splits match
+    the partition size so scan tasks and shuffle tasks are alike. Streaming
+    state (one row per receipt for the co-purchase job) goes to RocksDB so it
+    can exceed executor memory.
+    """
+    widest_shuffle = 3 * input_bytes
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(3 * cores, -(-widest_shuffle // target_partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024**2),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }

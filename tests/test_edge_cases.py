@@ -110,3 +110,13 @@ def test_single_customer_path_matches_the_batch_path(spark, lines):
     single = rec.to_lists(rec.up_sell(lines, customers="1", keep_null_product=True), "customer_id")
     assert [r["recommended_product_ids"] for r in single.collect()] == [["H", "D", "E", "F"]]
     assert [tuple(r) for r in rec.cold_start(lines, k=3).collect()] == [("A", 5, 1), ("B", 4, 2), ("C", 3, 3)]
+
+
+def test_scale_conf_bounds():
+    from basketlake.session import MAX_SHUFFLE_PARTITIONS, scale_conf
+
+    small = scale_conf(10**8, cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    huge = scale_conf(100 * 1024**4, cores=8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
