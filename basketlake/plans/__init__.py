@@ -15,7 +15,3 @@ _HERE = Path(__file__).parent
 def reference_sql(name: str) -> str:
     """The reference SQL text stored as ``<name>.sql`` beside the job code."""
     return (_HERE / f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))

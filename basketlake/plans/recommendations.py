@@ -8,7 +8,6 @@ single plan; the single-id jobs are the same plan restricted to one id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketlake.operators import recommend as rec
 from basketlake.session import read_table
@@ -103,7 +102,3 @@ def cross_sell_lists(lines: DataFrame, k: int = 5) -> DataFrame:
 def up_sell_lists(lines: DataFrame, k: int = 5) -> DataFrame:
     """Gold shape: ``(customer_id, recommended_product_ids)`` in rank order."""
     return rec.to_lists(rec.up_sell(lines, k=k), rec.CUSTOMER)
-
-
-def cold_start_ids(lines: DataFrame, k: int = 5) -> DataFrame:
-    return rec.cold_start(lines, k).select(F.col(rec.TARGET).alias(rec.PRODUCT), "rank")

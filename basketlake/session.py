@@ -45,10 +45,6 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 MAX_SHUFFLE_PARTITIONS = 100_000
 
 

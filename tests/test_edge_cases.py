@@ -120,3 +120,17 @@ def test_scale_conf_bounds():
     huge = scale_conf(100 * 1024**4, cores=8000)
     assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_merge_latest_and_competition_rank(spark):
+    from basketlake.operators.ranking import competition_rank
+    from basketlake.operators.versions import merge_latest
+
+    stored = spark.createDataFrame([(1, 10, "a"), (2, 10, "b")], "k long, v long, x string")
+    incoming = spark.createDataFrame([(1, 11, "a2"), (2, 10, "b2"), (3, 1, "c")], "k long, v long, x string")
+    merged = sorted(map(tuple, merge_latest(stored, incoming, "k", "v").collect()))
+    assert merged == [(1, 11, "a2"), (2, 10, "b"), (3, 1, "c")]  # a tie keeps the stored row
+
+    values = spark.createDataFrame([(i, v) for i, v in enumerate([5, 3, 5, 1, 3, 5])], "id long, v long")
+    ranks = dict((r.id, (r.r, r.n)) for r in competition_rank(values, "v", "r", total_out="n").collect())
+    assert ranks == {3: (1, 6), 1: (2, 6), 4: (2, 6), 0: (4, 6), 2: (4, 6), 5: (4, 6)}
