@@ -24,17 +24,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     as the session's checkpoint directory; on a cluster the setting is required
     because a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        context = None
+    if context is not None:
+        root = context.getCheckpointDir() or root
+        if root and not context.getCheckpointDir():
+            context.setCheckpointDir(root)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
         )
-    root = tempfile.mkdtemp(prefix="basketlake-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketlake-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
