@@ -48,9 +48,10 @@ def requested_ids(lines: DataFrame, ids: Ids, column: str) -> DataFrame | None:
     spark = lines.sparkSession
     if not values:
         return spark.createDataFrame([], lines.select(column).schema)
-    ddl = f"{column} string" if isinstance(values[0], str) else f"{column} long"
-    frame = spark.createDataFrame([(v,) for v in values], ddl)
-    return frame.select(F.col(column).cast(dtype).alias(column))
+    frame = spark.createDataFrame(
+        [(None if v is None else str(v),) for v in values], f"{column} string"
+    )
+    return frame.select(F.col(column).cast(dtype).alias(column)).distinct()
 
 
 def basket_counts(

@@ -134,3 +134,12 @@ def test_merge_latest_and_competition_rank(spark):
     values = spark.createDataFrame([(i, v) for i, v in enumerate([5, 3, 5, 1, 3, 5])], "id long, v long")
     ranks = dict((r.id, (r.r, r.n)) for r in competition_rank(values, "v", "r", total_out="n").collect())
     assert ranks == {3: (1, 6), 1: (2, 6), 4: (2, 6), 0: (4, 6), 2: (4, 6), 5: (4, 6)}
+
+
+def test_requests_mix_id_types_and_repeats(spark):
+    lines = spark.createDataFrame(
+        [(1, 7, 100), (1, 7, 200), (2, 8, 100)], "sale_id long, customer_id long, product_id long"
+    )
+    got = rec.cross_sell(lines, products=[100, "100", "200"]).collect()
+    assert sorted((r.product_id, r.recommended_product_id, r.score) for r in got) == [(100, 200, 1), (200, 100, 1)]
+    assert rec.up_sell(lines, customers=[8, "8"]).count() == 1
