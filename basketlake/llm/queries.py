@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.llm import archive, lines, mixture, simhash
+from basketlake.llm import archive, contamination, lines, mixture, neighbours, quality, simhash
 from basketlake.session import read_table, scratch_dir
 
 
@@ -44,3 +44,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint (16 hex digits) and near-duplicate component of every document."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, radius=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The text model for documents that are well written and not toxic."""
+    return quality.fit_quality(docs, labels, good=(F.col("quality") == 1) & (F.col("toxic") == 0))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is well written and not toxic, and whether to keep it."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality_model(docs, read_table(spark, tables_dir, "labels"))
+    return quality.score_quality(docs, model).withColumn("keep", F.col("quality") >= 0.5)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest ``embeddings`` of every hundredth one, by exact search."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10, relax=1.0)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item, word for word or edited."""
+    return contamination.benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
