@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.llm import archive, contamination, lines, mixture, neighbours, quality, simhash
+from basketlake.llm import archive, contamination, extraction, lines, mixture, neighbours, quality, simhash, substrings
 from basketlake.session import read_table, scratch_dir
 
 
@@ -67,3 +67,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item, word for word or edited."""
     return contamination.benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    texts = extraction.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove all bytes in 400-byte strings that start twice; per document the counts and the SHA-256 of what stays."""
+    kept = substrings.remove_repeated_strings(read_table(spark, tables_dir, "documents"), length=400)
+    return kept.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
