@@ -9,6 +9,7 @@ The reader parses each file record by record. A record counts only if its
 version line, header block, length, closing blank line and payload digest all
 hold. After a failed check the reader searches for the next version line or
 gzip member that starts a valid record and reports the skipped bytes as a gap.
+Of a damaged member it still recovers the records before the damage.
 
 Defined results: a null payload is stored as an empty one; a null ``url``
 leaves that header out; a row without an id is stored in full and reads back
@@ -34,6 +35,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 HTTP_HEAD = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{BLANK}"
 RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 MAX_HEADER_BYTES = 1 << 16
+#: Compressed bytes handed to gzip at once: as much may be lost before a damaged place.
+FEED_BYTES = 1 << 12
 READ_SCHEMA = (
     "path string, start long, length long, problem string, record_type string, record_id string, "
     "url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -71,7 +74,7 @@ def write_archive(
     date: str = "1970-01-01T00:00:00Z",
     records_per_file: int = 10_000,
 ) -> None:
-    """Write one WARC record per row to ``folder``, a new folder of ``.txt`` parts in WARC 1.1 format.
+    """Write one WARC record per row to ``folder``, a new folder of gzipped parts in WARC 1.1 format.
 
     Of rows with equal payloads of at least ``min_revisit_bytes`` bytes, the one
     with the smallest id holds the payload; the others are revisit records that
@@ -105,7 +108,7 @@ def write_archive(
     )
     rows.select(F.concat(head, F.lit(BLANK), block).alias("value")).write.mode("overwrite").option(
         "lineSep", BLANK
-    ).option("maxRecordsPerFile", records_per_file).text(folder)
+    ).option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(folder)
 
 
 def _parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
@@ -139,16 +142,16 @@ def _parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
     }
 
 
-def _unzip_member(data: bytes, at: int) -> tuple[int, bytes] | None:
-    """End and content of the whole gzip member that starts at ``at``, or None."""
+def _unzip_member(data: bytes, at: int) -> tuple[int, bytes, bool]:
+    """End and content of the gzip member that starts at ``at``, and whether it is whole."""
     unzip, view, out, pos = zlib.decompressobj(wbits=31), memoryview(data), [], at
     try:
         while not unzip.eof and pos < len(data):
-            out.append(unzip.decompress(view[pos : pos + MAX_HEADER_BYTES]))
-            pos += MAX_HEADER_BYTES
+            out.append(unzip.decompress(view[pos : pos + FEED_BYTES]))
+            pos += FEED_BYTES
     except zlib.error:
-        return None
-    return (min(pos, len(data)) - len(unzip.unused_data), b"".join(out)) if unzip.eof else None
+        pass
+    return min(pos, len(data)) - len(unzip.unused_data), b"".join(out), unzip.eof
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -161,9 +164,14 @@ def salvage(data: bytes) -> Iterator[dict]:
     while pos < len(data):
         found: list[dict] = []
         if data.startswith(b"\x1f\x8b\x08", pos):
-            if member := _unzip_member(data, pos):
-                end, inner = member
-                found = [r | {"start": pos, "length": end - pos} for r in salvage(inner)]
+            end, inner, whole = _unzip_member(data, pos)
+            found = [r | {"start": pos, "length": end - pos} for r in salvage(inner)]
+            if not whole:
+                yield from (r for r in found if not r.get("problem"))
+                found = []
+            elif not inner:  # an empty member, as of a part without rows
+                pos = end
+                continue
         elif record := _parse_record(data, pos):
             end, fields = record
             found = [fields | {"start": pos, "length": end - pos}]

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import uuid
 
 from basketlake.llm import archive
@@ -64,3 +65,14 @@ def test_gzip_members_with_a_broken_one():
     out = list(archive.salvage(members[0] + broken + members[2] + members[3]))
     assert [r["record_id"] for r in out if not r.get("problem")] == ["<urn:x:0>", "<urn:x:2>", "<urn:x:3>"]
     assert [r["start"] for r in out if r.get("problem")] == [len(members[0])]
+
+
+def test_records_before_the_damage_in_a_member_survive():
+    rng = random.Random(1)
+    records = [_record(i, rng.randbytes(3000)) for i in range(20)]
+    packed = gzip.compress(b"".join(records))
+    broken = packed[: len(packed) // 2] + bytes(500) + packed[len(packed) // 2 + 500 :]
+    out = list(archive.salvage(broken + gzip.compress(_record(99, b"later"))))
+    found = [r["record_id"] for r in out if not r.get("problem")]
+    assert found[:9] == [f"<urn:x:{i}>" for i in range(9)] and found[-1] == "<urn:x:99>"
+    assert any(r.get("problem") and r["start"] == 0 for r in out)
