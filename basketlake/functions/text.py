@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def normalised_label(col: str, missing: str = "unknown") -> Column:
     """Trim and lower-case a label; NULL or empty becomes ``missing``."""
-    cleaned = F.lower(F.trim(F.col(col)))
+    cleaned = F.lower(F.btrim(F.col(col), F.lit(" \t\n\x0b\x0c\r")))
     return F.when(cleaned.isNull() | (cleaned == ""), F.lit(missing)).otherwise(cleaned)
 
 

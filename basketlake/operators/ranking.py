@@ -4,7 +4,9 @@ Spark ranks inside a key with a partitioned window, but a window without
 ``partitionBy`` moves every row into one task. The helpers below rank over a
 whole table without that bottleneck: rows are range-partitioned on the sort
 key, each partition numbers its own rows, and a tiny per-partition total (one
-row per partition) supplies the offsets.
+row per partition) supplies the offsets. Range boundaries are sampled anew each
+time a plan runs, so the partitioned rows are checkpointed once and both the
+numbers and the totals are read from that copy.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlake.session import checkpoint_root
+
 _PART = "_rank_part"
 
 
@@ -37,10 +41,12 @@ def prefix_sum(
     ``total_out``, if given, receives the sum of ``weight`` over all rows.
     """
     n = partitions or _partition_count(df)
+    checkpoint_root(df.sparkSession)
     parts = (
         df.withColumn("_rank_w", weight)
         .repartitionByRange(n, *order_by)
         .withColumn(_PART, F.spark_partition_id())
+        .checkpoint()
     )
     before_local = Window.partitionBy(_PART).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, -1

@@ -74,11 +74,12 @@ def duplicate_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _orphans(lines: DataFrame, column: str, master: DataFrame, master_column: str, kind: str) -> DataFrame:
     known = master.select(F.col(master_column).alias(column)).distinct()
-    missing = lines.where(F.col(column).isNotNull()).join(known, column, "left_anti")
-    return missing.agg(
+    # Counted per id first: a product on a tenth of all lines joins as one row.
+    used = lines.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("lines"))
+    return used.join(known, column, "left_anti").agg(
         F.lit(kind).alias("kind"),
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct(column).alias("ids"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.count(F.lit(1)).alias("ids"),
     )
 
 
