@@ -72,11 +72,15 @@ def product_components(spark: SparkSession, tables_dir: str, min_score: int = MI
     )
 
 
-def approx_distinct_buyers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per product (mergeable, map-side)."""
+def approx_distinct_buyers(spark: SparkSession, tables_dir: str, log_size: int = 13) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per product.
+
+    Sketches are merged map-side and grow with their product's buyers, up to
+    ``2 ** log_size`` bytes; the standard error is then about 1 %.
+    """
     lines = read_table(spark, tables_dir, "receipt_lines").where(F.col("product_id").isNotNull())
     return lines.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("buyers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).alias("buyers_estimate")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from basketlake.functions.amounts import net_amount
 from basketlake.functions.text import digits_only
 from basketlake.operators.hierarchy import ancestors, flatten_tree
 from basketlake.operators.versions import latest_versions
-from basketlake.session import read_table
+from basketlake.session import checkpoint_root, read_table, scratch_dir
+from basketlake.streaming import tables
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -122,18 +125,10 @@ def classify_receipt_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_known")
 
 
-def route_receipt_lines(classified: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean lines to silver and rejected lines, with reason, to quarantine."""
-    classified = classified.persist()
-    try:
-        classified.where(F.col("reason").isNull()).drop("reason").write.mode(
-            "overwrite"
-        ).parquet(clean_path)
-        classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            quarantine_path
-        )
-    finally:
-        classified.unpersist()
+def route_receipt_lines(classified: DataFrame, target: str) -> None:
+    """Write all lines in one pass: clean ones to ``outcome=clean``, rejected ones, with reason, to ``outcome=rejected``."""
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("rejected")
+    classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(target)
 
 
 def flatten_categories(tree: DataFrame) -> DataFrame:
@@ -149,13 +144,13 @@ def rollup_by_category(lines: DataFrame, catalog: DataFrame, tree: DataFrame) ->
     """Lines and net revenue of every category's subtree plus a grand total row.
 
     Lines are first summed per product (a map-side partial aggregation, so the
-    most sold product costs one row), then per leaf category, and only then
-    spread over the ancestors.
+    most sold product costs one row) and stored; the leaf categories, their
+    ancestors and the total are all sums of those rows.
     """
-    current = current_lines(lines)
-    per_product = current.groupBy("product_id").agg(
+    checkpoint_root(lines.sparkSession)
+    per_product = current_lines(lines).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(net_amount()).alias("net")
-    )
+    ).checkpoint()
     categories = current_products(catalog).select("product_id", "category_id")
     per_category = (
         per_product.join(categories, "product_id")
@@ -169,10 +164,10 @@ def rollup_by_category(lines: DataFrame, catalog: DataFrame, tree: DataFrame) ->
         .groupBy(F.col("ancestor_id").alias("category_id"))
         .agg(F.sum("lines").cast("long").alias("lines"), F.sum("net").alias("net"))
     )
-    total = current.agg(
+    total = per_product.agg(
         F.lit(None).cast("long").alias("category_id"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(net_amount()).alias("net"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.sum("net").alias("net"),
     )
     return rolled.unionByName(total)
 
@@ -187,56 +182,41 @@ def category_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_receipt_lines(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Validate landed lines, write the clean ones to silver and the rest to quarantine.
+    """Validate landed lines and store the clean ones apart from the rejected ones.
 
     Returns ``(line_id, loaded_at, reason)`` for every landed row, read back
-    from the two written tables.
+    from the written table.
     """
-    from basketlake.session import scratch_dir
-
-    root = lake_root or scratch_dir(spark, "lake")
     classified = classify_receipt_lines(
         read_table(spark, tables_dir, "receipt_lines"),
         read_table(spark, tables_dir, "product_catalog"),
     )
-    clean_path = f"{root}/silver/receipt_lines_clean"
-    quarantine_path = f"{root}/quarantine/receipt_lines"
-    route_receipt_lines(classified, clean_path, quarantine_path)
-    clean = spark.read.parquet(clean_path).select(
-        "line_id", "loaded_at", F.lit(None).cast("string").alias("reason")
-    )
-    rejected = spark.read.parquet(quarantine_path).select("line_id", "loaded_at", "reason")
-    return clean.unionByName(rejected)
+    target = f"{lake_root or scratch_dir(spark, 'lake')}/silver/checked_receipt_lines"
+    route_receipt_lines(classified, target)
+    return spark.read.parquet(target).select("line_id", "loaded_at", "reason")
 
 
 def merge_batches(
     spark: SparkSession,
-    batches,
+    batches: Iterable[tuple[str, DataFrame]],
     target: str,
     log: str,
     key: str = "line_id",
     version: str = "loaded_at",
-    buckets: int = 16,
 ) -> DataFrame:
     """Merge ``(name, DataFrame)`` batches, in order, into the keyed table at ``target``.
 
-    Each batch keeps its newest row per key and is upserted into the bucketed
-    table: unseen keys are inserted and a stored row is replaced only by a
-    strictly newer version. A batch is recorded in ``log`` once merged, and
-    batches already recorded are skipped, so a restarted run resumes after the
-    last merged batch; replaying a batch anyway changes nothing. ``buckets``
-    sizes the table's hash buckets: a daily batch touches nearly every
-    bucket, so pick it for a few hundred MB to a few GB per bucket.
+    Unseen keys are inserted and a stored row is replaced only by a strictly
+    newer version; a batch costs what it holds, not what the table holds. A
+    batch is recorded in ``log`` once merged, and batches already recorded are
+    skipped, so a restarted run resumes after the last merged batch; replaying
+    a batch anyway changes nothing.
     """
-    from basketlake.streaming import tables
-
+    fold = tables.newest(key, version)
     done = tables.merged_batches(spark, log)
     for name, batch in batches:
         if name in done:
             continue
-        tables.upsert(
-            latest_versions(batch, key, version), target, [key],
-            tables.keep_latest(key, version), buckets=buckets, stage_incoming=False,
-        )
+        tables.append(batch, target, fold)
         tables.record_batch(spark, log, name)
-    return tables.read_table(spark, target)
+    return tables.read_rows(spark, target, fold)
