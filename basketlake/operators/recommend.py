@@ -13,7 +13,7 @@ id, a list of ids, a one-column DataFrame of ids, or ``None`` for every id.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Union
 
 from pyspark.sql import DataFrame, Window
@@ -338,6 +338,31 @@ def _up_sell_single(
     )
 
 
+#: Rows of a ranking that are broadcast: a fixed number, whatever the catalogue's size.
+HOT_ROWS = 10_000
+
+
+def _join_ranking(rows: DataFrame, ranking: DataFrame, on: Sequence[str], value_columns: Sequence[str]) -> DataFrame:
+    """Inner join of shoppers' ``rows`` with ``ranking``, whose first ``HOT_ROWS`` best sellers are broadcast.
+
+    Only best sellers are on many rows, so what is left for the shuffled join
+    has no hot key. Rows already answered take part in it under keys of their
+    own, spread by shopper.
+    """
+    best = ranking.orderBy(F.col("score").desc()).limit(HOT_ROWS)
+    hot = best.select(*on, F.struct(*value_columns).alias("_hot"))
+    cold = ranking.select(*on, F.lit(0).alias("_spread"), F.struct(*value_columns).alias("_cold"))
+    spread = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.hash(CUSTOMER), F.lit(100_000)))
+    return (
+        rows.join(F.broadcast(hot), list(on), "left")
+        .withColumn("_spread", spread)
+        .join(cold, [*on, "_spread"], "left")
+        .withColumn("_found", F.coalesce("_hot", "_cold"))
+        .where(F.col("_found").isNotNull())
+        .select(*rows.columns, "_found.*")
+    )
+
+
 def unowned_top_k(
     owned: DataFrame,
     ranking: DataFrame,
@@ -359,10 +384,8 @@ def unowned_top_k(
     partition of at most the catalogue's size.
     """
     scope_cols = [scope] if scope else []
-    owned_ranked = owned.join(
-        ranking.select(*scope_cols, PRODUCT, F.col("rank").alias("_r")),
-        [*scope_cols, PRODUCT],
-    )
+    ranking = ranking.select(*scope_cols, PRODUCT, "score", F.col("rank").alias("_r"))
+    owned_ranked = _join_ranking(owned, ranking, [*scope_cols, PRODUCT], ["_r"])
     w = Window.partitionBy(CUSTOMER).orderBy("_r")
     gaps = owned_ranked.withColumn("_gap", F.col("_r") - F.row_number().over(w)).where(
         F.col("_gap") < k
@@ -386,10 +409,10 @@ def unowned_top_k(
             (F.col("_pos") + 1 + F.col("_shift")).alias("_r"),
         )
     )
-    return slots.join(
-        ranking.select(*scope_cols, F.col("rank").alias("_r"), F.col(PRODUCT).alias(TARGET), "score"),
-        [*scope_cols, "_r"],
-    ).select(CUSTOMER, *scope_cols, TARGET, "score", F.col("_slot").cast("int").alias("rank"))
+    targets = ranking.withColumnRenamed(PRODUCT, TARGET)
+    return _join_ranking(slots, targets, [*scope_cols, "_r"], [TARGET, "score"]).select(
+        CUSTOMER, *scope_cols, TARGET, "score", F.col("_slot").cast("int").alias("rank")
+    )
 
 
 def up_sell(

@@ -66,3 +66,21 @@ def test_cross_sell_equals_brute_force(spark, rows):
 def test_up_sell_equals_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "sale_id long, customer_id long, product_id long")
     assert as_map(rec.up_sell(df).collect(), "customer_id") == brute_up(rows)
+
+
+def test_up_sell_is_the_same_whichever_part_of_the_ranking_is_broadcast(spark, monkeypatch):
+    # Shopper 1 owns all products but 7 and 19; the products' popularity differs.
+    rows = [(1, p) for p in range(20) if p not in (7, 19)]
+    rows += [(c, p) for c in range(2, 12) for p in range(20) if (c * p) % 7 < c % 5]
+    lines = spark.createDataFrame(rows, "customer_id long, product_id long")
+    sold, owned = {}, {}
+    for customer, product in rows:
+        sold[product] = sold.get(product, 0) + 1
+        owned.setdefault(customer, set()).add(product)
+    order = sorted(sold, key=lambda p: (-sold[p], p))
+    want = sorted(
+        (c, p, sold[p], i + 1) for c in owned for i, p in enumerate([p for p in order if p not in owned[c]][:5])
+    )
+    for hot_rows in (0, 3, 10_000):
+        monkeypatch.setattr(rec, "HOT_ROWS", hot_rows)
+        assert sorted(map(tuple, rec.up_sell(lines).collect())) == want
