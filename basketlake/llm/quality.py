@@ -128,22 +128,26 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the text model on about ``sample_rows`` labelled documents, fixed by their ids.
 
-    ``good`` tells from the columns of ``labels`` whether a document is good. One
-    half of the sample finds the telltale words, the other weighs them against
-    the measures, so that words which only happen to be rare are not trusted.
+    ``good`` tells from the columns of ``labels`` whether a document is good. Each
+    half of the sample is weighed with the telltale words of the other half, so
+    that words which only happen to be rare are not trusted; the model then
+    keeps the telltale words of both.
     """
     known = labels.select(F.col(id_col).alias("id"), good.alias("good")).where("good IS NOT NULL")
     share = sample_rows / max(1, known.count())
     draw = F.pmod(F.xxhash64(F.lit(11), "id"), F.lit(1_000_000)) / 1_000_000
     picked = known.where(draw < share).withColumn("half", F.pmod(F.xxhash64(F.lit(12), "id"), F.lit(2)))
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(picked, "id")
-    telltale = _telltale_words(sample.where("half = 0"), least_documents, least_evidence, most_words)
+    limits = (least_documents, least_evidence, most_words)
+    other = [_telltale_words(sample.where(f"half = {half}"), *limits) for half in (1, 0)]
+    telltale = _telltale_words(sample, *limits)
 
     def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"seen": [measures(t, telltale) for t in frame["text"]], "good": frame["good"]})
+            seen = [measures(text, other[half]) for text, half in zip(frame["text"], frame["half"])]
+            yield pd.DataFrame({"seen": seen, "good": frame["good"]})
 
-    rows = sample.where("half = 1").select("text", "good").mapInPandas(look, "seen array<double>, good boolean").toPandas()
+    rows = sample.select("text", "half", "good").mapInPandas(look, "seen array<double>, good boolean").toPandas()
     if rows["good"].nunique() < 2:
         return QualityModel()
     return QualityModel(_fit(np.stack(rows["seen"].to_numpy()), rows["good"].to_numpy(float)), telltale)
