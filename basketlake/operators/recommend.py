@@ -342,17 +342,19 @@ def _up_sell_single(
 HOT_ROWS = 10_000
 
 
-def _join_ranking(rows: DataFrame, ranking: DataFrame, on: Sequence[str], value_columns: Sequence[str]) -> DataFrame:
-    """Inner join of shoppers' ``rows`` with ``ranking``, whose first ``HOT_ROWS`` best sellers are broadcast.
+def join_best_sellers(
+    rows: DataFrame, ranking: DataFrame, on: Sequence[str], value_columns: Sequence[str], spread_by: str = CUSTOMER
+) -> DataFrame:
+    """Inner join of ``rows`` with ``ranking``, whose ``HOT_ROWS`` greatest scores are broadcast.
 
     Only best sellers are on many rows, so what is left for the shuffled join
     has no hot key. Rows already answered take part in it under keys of their
-    own, spread by shopper.
+    own, spread by ``spread_by``.
     """
     best = ranking.orderBy(F.col("score").desc()).limit(HOT_ROWS)
     hot = best.select(*on, F.struct(*value_columns).alias("_hot"))
     cold = ranking.select(*on, F.lit(0).alias("_spread"), F.struct(*value_columns).alias("_cold"))
-    spread = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.hash(CUSTOMER), F.lit(100_000)))
+    spread = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.hash(spread_by), F.lit(100_000)))
     return (
         rows.join(F.broadcast(hot), list(on), "left")
         .withColumn("_spread", spread)
@@ -385,7 +387,7 @@ def unowned_top_k(
     """
     scope_cols = [scope] if scope else []
     ranking = ranking.select(*scope_cols, PRODUCT, "score", F.col("rank").alias("_r"))
-    owned_ranked = _join_ranking(owned, ranking, [*scope_cols, PRODUCT], ["_r"])
+    owned_ranked = join_best_sellers(owned, ranking, [*scope_cols, PRODUCT], ["_r"])
     w = Window.partitionBy(CUSTOMER).orderBy("_r")
     gaps = owned_ranked.withColumn("_gap", F.col("_r") - F.row_number().over(w)).where(
         F.col("_gap") < k
@@ -410,7 +412,7 @@ def unowned_top_k(
         )
     )
     targets = ranking.withColumnRenamed(PRODUCT, TARGET)
-    return _join_ranking(slots, targets, [*scope_cols, "_r"], [TARGET, "score"]).select(
+    return join_best_sellers(slots, targets, [*scope_cols, "_r"], [TARGET, "score"]).select(
         CUSTOMER, *scope_cols, TARGET, "score", F.col("_slot").cast("int").alias("rank")
     )
 
