@@ -12,8 +12,9 @@
 
 Defined results: a null text is judged like an empty one; a null source or path is
 a site of its own; every row gets a score, repeated rows the same one; documents
-without a label, or with a null label, do not train; without any labelled bad or
-good document everything is kept.
+without a label, or with a null label, do not train; one labelled several times
+counts as good only if all its labels say so; without any labelled bad or good
+document everything is kept.
 """
 
 from __future__ import annotations
@@ -29,12 +30,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.session import checkpoint_root
+from basketlake.session import checkpoint_root, scratch_dir
 
 WORDS = re.compile(r"\w+")
 #: Word beginnings of this many letters also count as telltale.
 STEM = 5
 MEASURES = 15
+#: Parts in which the labelled sample is stored.
+SAMPLE_PARTS = 32
 
 
 def _tokens(text: str) -> set[str]:
@@ -92,10 +95,11 @@ def _telltale_words(sample: DataFrame, least_documents: int, least_evidence: flo
         for batch in batches:
             for text, good in zip(batch.column("text"), batch.column("good")):
                 seen[good.as_py()].update(_tokens(text.as_py() or ""))
-        words = list(seen[0])
-        yield pa.RecordBatch.from_pydict({"word": words, "bad": [seen[0][w] for w in words], "fine": [0] * len(words)})
-        words = list(seen[1])
-        yield pa.RecordBatch.from_pydict({"word": words, "bad": [0] * len(words), "fine": [seen[1][w] for w in words]})
+        words = list(seen[0].keys() | seen[1].keys())
+        columns = [[counts[w] for w in words] for counts in seen]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(words, pa.string()), *(pa.array(c, pa.int64()) for c in columns)], names=["word", "bad", "fine"]
+        )
 
     totals = dict(sample.groupBy("good").count().collect())
     ratio = (totals.get(True, 0) + 1) / (totals.get(False, 0) + 1)
@@ -133,13 +137,18 @@ def fit_quality(
     ``good`` tells from the columns of ``labels`` whether a document is good. Each
     half of the sample is weighed with the telltale words of the other half, so
     that words which only happen to be rare are not trusted; the model then
-    keeps the telltale words of both.
+    keeps the telltale words of both. The sample's ids are few enough to send to
+    every task, and its texts are stored, so the corpus is read once.
     """
     known = labels.select(F.col(id_col).alias("id"), good.alias("good")).where("good IS NOT NULL")
+    known = known.groupBy("id").agg(F.bool_and("good").alias("good"))
     share = sample_rows / max(1, known.count())
     draw = F.pmod(F.xxhash64(F.lit(11), "id"), F.lit(1_000_000)) / 1_000_000
     picked = known.where(draw < share).withColumn("half", F.pmod(F.xxhash64(F.lit(12), "id"), F.lit(2)))
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(picked, "id")
+    folder = scratch_dir(docs.sparkSession, "labelled-sample")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "id")
+    texts.repartition(SAMPLE_PARTS, "id").write.mode("overwrite").parquet(folder)
+    sample = docs.sparkSession.read.parquet(folder)
     limits = (least_documents, least_evidence, most_words)
     other = [_telltale_words(sample.where(f"half = {half}"), *limits) for half in (1, 0)]
     telltale = _telltale_words(sample, *limits)
