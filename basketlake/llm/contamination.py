@@ -1,11 +1,11 @@
 """Find benchmark items inside training documents, also edited or paraphrased copies.
 
 One pass over the documents looks up every three-word sequence in the items'
-sequences. Around each hit it cuts the passage in which the whole item would lie.
-How many documents hold a sequence is counted over the whole corpus, and only the
-rarest sequences of an item are trusted as seeds, so everyday phrases cost
-nothing. Passages with a seed are aligned with their item word by word by the
-Smith-Waterman algorithm; the score says how much of the item is there.
+sequences. Around each hit it cuts the passage in which the whole item would lie
+and aligns it with the item word by word by the Smith-Waterman algorithm; the
+score says how much of the item is there. It cannot exceed the share of the item's
+words that occur in the passage at all, so most hits of everyday phrases are
+settled by counting words. No document's result depends on other documents.
 
 The items are sent to the tasks in blocks of bounded size. Passages are bounded
 by the length of their item, never by that of the document.
@@ -19,23 +19,19 @@ in id count as one document; rows without an id are never reported.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from basketlake.session import scratch_dir
-
 WORDS = re.compile(r"\w+")
 SEED_WORDS = 3
 #: Bytes of item text that one pass sends to every task.
 BLOCK_BYTES = 16 << 20
-#: An item is looked for by the rarer half of its sequences that documents hold, by this many at least.
-LEAST_SEEDS = 16
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Alignments that numpy computes at once.
 PAIRS_AT_ONCE = 2_000
@@ -70,30 +66,33 @@ class ItemBlock:
         size = len(self.numbers)
         return np.where((a < 0) | (b < 0) | (c < 0), -1, (a * size + b) * size + c)
 
-    def passages(self, text: str) -> Iterator[tuple[int, list[int], np.ndarray, int]]:
-        """``(item row, sequences found, passage, its first word)`` for each place where an item may be."""
+    def passages(self, text: str, least: float) -> Iterator[tuple[int, np.ndarray, int]]:
+        """``(item row, passage, its first word)`` for each place that may hold ``least`` of an item."""
         words = np.array(list(map(self.numbers.__getitem__, WORDS.findall(text.lower()))), np.int64)
         if len(words) < SEED_WORDS or not len(self.known):
             return
         codes = self.codes(words)
         at = np.flatnonzero(codes >= 0)
         at = at[self.known[np.minimum(np.searchsorted(self.known, codes[at]), len(self.known) - 1)] == codes[at]]
-        starts: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        starts: dict[int, list[int]] = defaultdict(list)
         for place in at.tolist():
             for row, offset in self.places[int(codes[place])]:
-                starts[row].append((place - offset, int(codes[place])))
+                starts[row].append(place - offset)
         for row, found in starts.items():
             found.sort()
-            length, group = len(self.items[row][1]), [found[0]]
-            for hit in [*found[1:], (1 << 60, -1)]:
-                if hit[0] - group[0][0] > max(4, length // 4):
-                    first = max(0, group[0][0] - length // 4)
-                    yield row, sorted({c for _, c in group}), words[first : group[-1][0] + length + length // 4 + 1], first
-                    group = []
-                group.append(hit)
-
-
-def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
+            item = self.items[row][1]
+            length, low, high = len(item), found[0], found[0]
+            for start in [*found[1:], 1 << 60]:
+                if start - low > max(4, length // 4):
+                    first = max(0, low - length // 4)
+                    passage = words[first : high + length + length // 4 + 1]
+                    if (Counter(item.tolist()) & Counter(passage.tolist())).total() / length >= least:
+                        yield row, passage, first
+                    low = start
+                high = start
+
+
+def align(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> np.ndarray:
     """Best local alignment of each item with its passage, as a share of the score of a full copy.
 
     All pairs are computed side by side, one anti-diagonal after the other.
@@ -116,27 +115,6 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     return best / (MATCH * np.array([len(i) for i in items]))
 
 
-def _search(docs: DataFrame, block: ItemBlock, folder: str) -> None:
-    """Write ``(doc_id, item row, sequences, passage, first word)`` of all places with a hit."""
-    shared = docs.sparkSession.sparkContext.broadcast(block)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                (number, *hit) for number, text in enumerate(batch.column("text")) if text.is_valid
-                for hit in shared.value.passages(text.as_py())
-            ]
-            owner, item, found, passage, first = map(list, zip(*rows)) if rows else ([],) * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(item, pa.int32()),
-                 pa.array(found, pa.list_(pa.int64())), pa.array(passage, pa.list_(pa.int64())), pa.array(first, pa.int64())],
-                names=["doc_id", "item", "found", "passage", "first_word"],
-            )
-
-    kind = dict(docs.dtypes)["doc_id"]
-    docs.mapInArrow(search, f"doc_id {kind}, item int, found array<long>, passage array<long>, first_word long").write.parquet(folder)
-
-
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text",
@@ -146,7 +124,6 @@ def benchmark_matches(
     ``similarity`` is 1 for a full copy; ``first_word`` counts the words before
     the passage. A document has one row per item, for the best passage.
     """
-    spark = docs.sparkSession
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull()).select(
         F.col(item_col).alias("item"), F.col(item_text_col).alias("text")
@@ -155,42 +132,37 @@ def benchmark_matches(
     blocks, found = max(1, -(-total // BLOCK_BYTES)), None
     for number in range(blocks):
         block = ItemBlock(items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).collect())
-        matches = _aligned(texts, block, least, scratch_dir(spark, "benchmark-hits") + "/hits", dict(items.dtypes)["item"])
+        matches = _aligned(texts, block, least, dict(items.dtypes)["item"])
         found = matches if found is None else found.unionByName(matches)
     order = Window.partitionBy("doc_id", "item").orderBy(F.desc("similarity"), "first_word")
     best = found.withColumn("_place", F.row_number().over(order)).where("_place = 1")
     return best.select(F.col("doc_id").alias(id_col), F.col("item").alias(item_col), "similarity", "first_word")
 
 
-def _aligned(docs: DataFrame, block: ItemBlock, least: float, folder: str, item_type: str) -> DataFrame:
-    spark = docs.sparkSession
-    _search(docs, block, folder)
-    hits = spark.read.parquet(folder)
-    holders = hits.select("doc_id", "item", F.explode("found").alias("code"))
-    common = holders.groupBy("item", "code").agg(F.count(F.lit(1)).alias("documents"))
-    rare = Window.partitionBy("item").orderBy("documents", "code")
-    seeds = (
-        common.withColumns({"place": F.row_number().over(rare), "all": F.count(F.lit(1)).over(Window.partitionBy("item"))})
-        .where(F.col("place") <= F.greatest(F.lit(LEAST_SEEDS), F.col("all") / 2))
-        .groupBy("item").agg(F.collect_list("code").alias("seeds"))
-    )
-    shared = spark.sparkContext.broadcast(block)
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _aligned(docs: DataFrame, block: ItemBlock, least: float, item_type: str) -> DataFrame:
+    """``(doc_id, first_word, item, similarity)`` of all passages that hold at least ``least`` of an item."""
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame = frame.assign(length=frame["passage"].map(len)).sort_values("length")
-            for at in range(0, len(frame), PAIRS_AT_ONCE):
-                part = frame.iloc[at : at + PAIRS_AT_ONCE]
-                pairs = [shared.value.items[i] for i in part["item"]]
-                similarity = align([words for _, words in pairs], part["passage"].tolist())
-                out = part[["doc_id", "first_word"]].assign(item=[item for item, _ in pairs], similarity=similarity)
-                yield out[similarity >= least]
+            hits = [
+                (number, *hit) for number, text in enumerate(frame["text"]) if text is not None
+                for hit in shared.value.passages(text, least)
+            ]
+            hits.sort(key=lambda hit: len(hit[2]))
+            for _, alike in groupby(hits, lambda hit: len(hit[2]).bit_length()):
+                group = list(alike)
+                for at in range(0, len(group), PAIRS_AT_ONCE):
+                    owner, rows, passages, first = zip(*group[at : at + PAIRS_AT_ONCE])
+                    pairs = [shared.value.items[row] for row in rows]
+                    similarity = align([words for _, words in pairs], passages)
+                    out = frame[["doc_id"]].iloc[list(owner)].assign(
+                        first_word=first, item=[item for item, _ in pairs], similarity=similarity
+                    )
+                    yield out[similarity >= least]
 
     kind = dict(docs.dtypes)["doc_id"]
-    likely = hits.join(seeds, "item").where(F.arrays_overlap("found", "seeds")).select("doc_id", "item", "passage", "first_word")
-    return likely.repartition("doc_id", "item").mapInPandas(
-        score, f"doc_id {kind}, first_word long, item {item_type}, similarity double"
-    )
+    return docs.mapInPandas(search, f"doc_id {kind}, first_word long, item {item_type}, similarity double")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -62,6 +62,18 @@ def test_finds_copies_and_leaves_clean_documents_alone(spark, monkeypatch):
     assert kept == {r[0] for r in rows + odd} - {d for d, _ in leaks}
 
 
+def test_edited_copies_are_found_beside_full_ones(spark):
+    rng = random.Random(8)
+    items = [[f"word{rng.randrange(3000)}" for _ in range(rng.randrange(38, 60))] for _ in range(20)]
+    rows = []
+    for i, item in enumerate(items):
+        edited = [f"other{at}" if at % 5 == 4 else word for at, word in enumerate(item)]
+        rows += [(100 * i + copy, " ".join(item), "", 1) for copy in range(1 + i)] + [(100 * i + 99, " ".join(edited), "", 1)]
+    bench = spark.createDataFrame([(i, " ".join(item), 1) for i, item in enumerate(items)], ITEMS)
+    got = c.benchmark_matches(spark.createDataFrame(rows, DOCS), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == sorted((r[0], r[0] // 100) for r in rows)
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([(1, "a b c", "", 1)], DOCS), spark.createDataFrame([], ITEMS)
     assert c.benchmark_matches(docs, bench).collect() == []
