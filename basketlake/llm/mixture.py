@@ -7,9 +7,11 @@ or less by its ``preference``. The whole part of that number is certain. For
 the rest each document draws a fixed random number, and documents are taken in
 the order of random odds divided by inclusion odds until the target is full.
 
-No source is ever sorted as a whole. Histograms of the order find the stretch
-in which the target fills up; only this stretch, of bounded size, is walked
-document by document, skipping those that no longer fit.
+Documents that no longer fit are skipped, and later ones that do are still taken.
+No source is ever sorted as a whole for this. Histograms of the order find how
+far everything fits; from there a stretch of bounded size is walked document by
+document. The same is then done with what lies behind it and is small enough for
+the words still needed, until nothing more fits.
 
 Defined results: a null or empty text has size 0 and adds nothing; sources are
 compared as they are, with null as a source of its own; rows equal in id and text
@@ -26,8 +28,10 @@ from basketlake.llm.common import ROW_KEY, WORD, uniform, with_row_key
 from basketlake.session import checkpoint_root
 
 BUCKETS = 4096
-#: Documents that one task walks at most, and those after the full mark among which it looks for a fit.
+#: Documents that one task walks at most, and about how many it walks at once if more than that are left.
 WALK_ROWS, SPARE_ROWS = 50_000, 1_000
+#: Above the place of any document in its source's order.
+END = 1.001
 
 
 def cycled_weights(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -61,12 +65,13 @@ def source_targets(sizes: DataFrame, max_copies: int = 3) -> DataFrame:
 
 def _walk(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one source's stretch, the documents that fit into what is still to be taken."""
-    left, taken = rows["need"].iloc[0], []
-    for size in rows.sort_values(["order", *ROW_KEY])["words"]:
+    rows = rows.sort_values(["order", *ROW_KEY])
+    left, taken = rows["left"].iloc[0], []
+    for size in rows["words"]:
         fits = size <= left
         taken.append(fits)
         left -= size * fits
-    return rows.sort_values(["order", *ROW_KEY])[ROW_KEY].assign(chosen=taken)
+    return rows.loc[taken, ["source", *ROW_KEY, "words"]]
 
 
 def mix_sources(
@@ -129,19 +134,8 @@ def mix_sources(
         .select(*ROW_KEY, "source", "size", "words", "source_size", "target", "certain", "order")
         .checkpoint()
     )
-    stretch = plan.groupBy("source").agg(
-        (F.first("target") - F.sum(F.col("certain") * F.col("words"))).alias("need"), F.count("order").alias("n")
-    ).withColumns({"low": F.lit(0.0), "high": F.lit(1.0)}).checkpoint()
-    open_rows = plan.where("order IS NOT NULL").withColumnRenamed("source", "_of")
-    while (stretch.agg(F.max("n")).first()[0] or 0) > WALK_ROWS:
-        stretch = _narrowed(open_rows, stretch).checkpoint()
-    placed = open_rows.join(stretch, F.col("source").eqNullSafe(F.col("_of")))
-    before = placed.where("order < low").select(*ROW_KEY, F.lit(True).alias("chosen"))
-    walked = (
-        placed.where("order >= low AND order < high").select("source", *ROW_KEY, "words", "order", "need")
-        .groupBy("source").applyInPandas(_walk, "_row_a long, _row_b long, chosen boolean")
-    )
-    chosen = before.unionByName(walked.where("chosen"))
+    needs = plan.groupBy("source").agg(F.floor(F.first("target") - F.sum(F.col("certain") * F.col("words"))).alias("need"))
+    chosen = _fill(plan.where("order IS NOT NULL").withColumnRenamed("source", "_of"), needs).withColumn("chosen", F.lit(True))
     copies = plan.join(chosen, ROW_KEY, "left").select(
         *ROW_KEY, "size", "source_size", "target",
         (F.col("certain") + F.coalesce(F.col("chosen").cast("long"), F.lit(0))).alias("copies"),
@@ -149,32 +143,67 @@ def mix_sources(
     return keyed.drop("size", "source_size", "target", "copies").join(copies, ROW_KEY).drop(*ROW_KEY)
 
 
-def _narrowed(rows: DataFrame, stretch: DataFrame) -> DataFrame:
-    """Cut each source's stretch to the buckets around the point at which its target is full."""
+def _fill(rows: DataFrame, needs: DataFrame) -> DataFrame:
+    """Keys of the documents taken if each source goes through its ``rows`` in order and takes all that still fit."""
+    kind = dict(rows.dtypes)["_of"]
+    same = F.col("source").eqNullSafe(F.col("_of"))
+    state = needs.withColumns({"low": F.lit(0.0), "high": F.lit(END)}).checkpoint()
+    whole, chosen = state.select("source", "need", "low", F.col("low").alias("full")), rows.where("false").select(ROW_KEY)
+    while not state.isEmpty():
+        stretch = _next_stretch(rows, state).checkpoint()
+        whole = whole.unionByName(stretch.select("source", "need", "low", "full"))
+        walked = (
+            rows.join(F.broadcast(stretch), same).where("order >= full AND order < stop AND words <= left")
+            .select("source", *ROW_KEY, "words", "order", "left")
+            .groupBy("source").applyInPandas(_walk, f"source {kind}, _row_a long, _row_b long, words long").checkpoint()
+        )
+        chosen = chosen.unionByName(walked.select(ROW_KEY))
+        spent = walked.groupBy(F.col("source").alias("_of")).agg(F.sum("words").alias("spent"))
+        state = (
+            stretch.where(F.col("stop") < END).join(spent, same, "left")
+            .select("source", (F.col("left") - F.coalesce("spent", F.lit(0))).alias("need"), F.col("stop").alias("low"), "high")
+            .checkpoint()
+        )
+    fitting = rows.join(F.broadcast(whole), same).where("order >= low AND order < full AND words <= need")
+    return chosen.unionByName(fitting.select(ROW_KEY))
+
+
+def _next_stretch(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``(source, need, low, full, left, stop, high)`` for each source with documents from ``low`` on that may fit.
+
+    All that fit into ``need`` alone fit together up to ``full``, which leaves
+    ``left`` words. From there to ``stop`` they are to be walked, and after that
+    the part up to ``high`` is next. A crowded part is not walked but divided again.
+    """
     width = (F.col("high") - F.col("low")) / BUCKETS
     cells = (
-        rows.join(stretch, F.col("source").eqNullSafe(F.col("_of"))).where("order >= low AND order < high")
-        .withColumn("cell", F.floor((F.col("order") - F.col("low")) / width))
-        .groupBy("source", "need", "low", "high", "cell")
-        .agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows"))
+        rows.join(F.broadcast(state), F.col("source").eqNullSafe(F.col("_of")))
+        .where("order >= low AND order < high AND words <= need")
+        .groupBy("source", "need", "low", "high", F.floor((F.col("order") - F.col("low")) / width).alias("cell"))
+        .agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows"), F.min("order").alias("first"), F.max("order").alias("last"))
     )
-    so_far = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    source = Window.partitionBy("source")
+    so_far = source.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumns({
         "words_before": F.coalesce(F.sum("words").over(so_far), F.lit(0)),
         "rows_before": F.coalesce(F.sum("rows").over(so_far), F.lit(0)),
+        "all_rows": F.sum("rows").over(source),
+        "next": F.coalesce(F.lead("first").over(source.orderBy("cell")), F.col("high")),
     })
     crossing = F.col("words_before") + F.col("words") > F.col("need")
-    cells = cells.withColumn("start", F.min(F.when(crossing, F.col("rows_before"))).over(Window.partitionBy("source")))
-    kept = cells.where((F.col("rows_before") >= F.col("start")) & (F.col("rows_before") < F.col("start") + SPARE_ROWS))
-    found = kept.groupBy("source", "low", "high").agg(
-        (F.first("need") - F.min("words_before")).alias("need"), F.sum("rows").alias("n"),
-        F.min("cell").alias("first"), F.max("cell").alias("last"),
+    cells = cells.withColumn("mark", F.min(F.when(crossing, F.col("rows_before"))).over(source))
+    behind = F.col("rows_before") >= F.col("mark")
+    few = F.col("rows_before") + F.col("rows") <= F.col("mark") + WALK_ROWS
+    near = (F.col("all_rows") <= F.col("mark") + WALK_ROWS) | (F.col("rows_before") < F.col("mark") + SPARE_ROWS)
+    one_place = (F.col("rows_before") == F.col("mark")) & (F.col("first") == F.col("last"))
+    found = cells.groupBy("source", "need", "low", "high").agg(
+        F.min(F.when(behind, F.col("first"))).alias("full"),
+        (F.col("need") - F.coalesce(F.min(F.when(behind, F.col("words_before"))), F.sum("words"))).alias("left"),
+        F.max(F.when(behind & (few & near | one_place), F.col("next"))).alias("stop"),
+        F.min(F.when(behind, F.col("next"))).alias("crowded"),
     )
-    step = (F.col("high") - F.col("low")) / BUCKETS
-    found = found.select(
-        "source", "need", "n", (F.col("low") + F.col("first") * step).alias("low"),
-        F.when(F.col("last") + 1 >= BUCKETS, F.col("high")).otherwise(F.col("low") + (F.col("last") + 1) * step).alias("high"),
+    divide = F.col("full").isNotNull() & F.col("stop").isNull()
+    return found.select(
+        "source", "need", "low", F.coalesce("full", "high").alias("full"), "left",
+        F.coalesce("stop", "full", "high").alias("stop"), F.when(divide, F.col("crowded")).otherwise(F.lit(END)).alias("high"),
     )
-    # A source whose open documents all fit has no crossing: everything lies before its stretch.
-    full = stretch.join(found.select(F.col("source").alias("_of")), F.col("source").eqNullSafe(F.col("_of")), "left_anti")
-    return found.unionByName(full.select("source", "need", F.lit(0).cast("long").alias("n"), F.col("high").alias("low"), "high"))
