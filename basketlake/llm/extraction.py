@@ -9,6 +9,10 @@ cheapest labelling of all blocks is the minimum cut of that graph, found by
 maximum flow, so a short line between paragraphs goes with them and a sentence
 inside a menu goes with the menu.
 
+Names in class or id often describe the layout (``page with-comments``), so they
+are not held against the elements around the page's article. That is the element
+marked as content which holds the most text.
+
 Defined results: null and empty pages give an empty text; scripts, styles,
 comments and the like are never text; unclosed and stray tags are tolerated; a
 page without markup is one block of content.
@@ -18,7 +22,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,6 +43,8 @@ CONTAINERS = frozenset(
 )
 BREAKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre hr address figcaption summary legend option".split())
 INLINE_VOID = frozenset("br wbr img input".split())
+#: Elements around the whole page; what their class names say is no mark of clutter.
+PAGE_TAGS = frozenset("html body".split())
 #: What tags, roles and words in class or id say about everything inside an element.
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
 CONTENT_TAGS = frozenset("article main".split())
@@ -57,12 +63,19 @@ WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass
 class Element:
-    """An open container: its name, number, parent and what is known about everything inside."""
+    """An open container: its name, number, parent and what is known about everything inside.
+
+    ``article`` is the nearest element that is marked as content, unless clutter
+    lies between. ``named`` marks clutter too, but not around the page's article.
+    """
 
     tag: str
     number: int
     parent: Element | None
     content: bool = False
+    clutter: bool = False
+    named: bool = False
+    article: Element | None = None
     boilerplate: bool = False
 
 
@@ -79,19 +92,40 @@ def _open(tag: str, attributes: str, number: int, parent: Element | None) -> Ele
     if attributes:
         for found in LABELS.findall(attributes):
             words.update(w.lower() for w in WORD_PARTS.findall("".join(found)))
-    content = bool(parent and parent.content) or tag in CONTENT_TAGS or bool(words & CONTENT_WORDS)
-    boilerplate = (
-        bool(parent and parent.boilerplate) or tag in BOILERPLATE_TAGS or bool(words & BOILERPLATE_WORDS)
-        or (not (parent and parent.content) and (tag == "header" or bool(words & HEADER_WORDS)))
+    inside = bool(parent and parent.content)
+    clutter = (
+        bool(parent and parent.clutter) or tag in BOILERPLATE_TAGS - {"form"} or (tag == "header" and not inside)
         or bool(attributes and HIDDEN.search(attributes))
     )
-    return Element(tag, number, parent, content, boilerplate)
+    labelled = tag not in PAGE_TAGS and bool(words & BOILERPLATE_WORDS or (words & HEADER_WORDS and not inside))
+    marked = tag in CONTENT_TAGS or bool(words & CONTENT_WORDS)
+    # Pages may lie in one form as a whole, so a form is judged like a name.
+    element = Element(tag, number, parent, inside or marked, clutter, labelled or tag == "form")
+    if not clutter:
+        starts = tag in CONTENT_TAGS or (marked and not element.named and tag not in PAGE_TAGS)
+        element.article = element if starts else parent and parent.article
+    return element
+
+
+def _judge(elements: list[Element], blocks: list[Block]) -> None:
+    """Set ``boilerplate`` of all elements, which are in the order in which they open."""
+    held: Counter[int] = Counter()
+    for block in blocks:
+        if block.element.article:
+            held[block.element.article.number] += len(block.text)
+    around = elements[max(held, key=held.__getitem__)] if held else None
+    while around:
+        around.named = False
+        around = around.parent
+    for element in elements:
+        element.boilerplate = element.clutter or element.named or bool(element.parent and element.parent.boilerplate)
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks in order, with white space collapsed and character references decoded."""
     blocks: list[Block] = []
-    here, elements = Element("", 0, None), 1
+    here = Element("", 0, None)
+    elements = [here]
     parts: list[str] = []
     linked = in_link = 0
     heading, at = False, 0
@@ -119,7 +153,8 @@ def text_blocks(page: str) -> list[Block]:
             heading = tag[0] == "h" and tag[1:].isdigit() and not found["close"]
             if tag in CONTAINERS:
                 if not found["close"]:
-                    here, elements = _open(tag, found["attributes"], elements, here), elements + 1
+                    here = _open(tag, found["attributes"], len(elements), here)
+                    elements.append(here)
                 else:
                     match = here
                     while match.parent and match.tag != tag:
@@ -127,6 +162,7 @@ def text_blocks(page: str) -> list[Block]:
                     here = match.parent or here  # a stray closing tag changes nothing
     parts.append(page[at:])
     end_block()
+    _judge(elements, blocks)
     return blocks
 
 

@@ -31,6 +31,16 @@ def test_main_text(name):
     assert extraction.main_text(page) == want
 
 
+@pytest.mark.parametrize("around", [
+    "<body class='has-sidebar'>", "<body class='header-fixed'>", "<div class='page with-comments'>", "<div id=header-layout><div class='no-sidebar'>",
+    "<html class='cookies'><body><form id=search-page>",
+])
+def test_names_around_the_article_do_not_hide_it(around):
+    article = f"<article class='post comments-open'><h1>Flood</h1><p>{PROSE}</p><p>{PROSE}</p></article>"
+    clutter = f"<div class=sidebar><article>{PROSE}</article></div><section id=comments><article class=comment>{PROSE}</article></section>"
+    assert extraction.main_text(f"{around}<nav>{MENU}</nav>{article}{clutter}") == f"Flood\n{PROSE}\n{PROSE}"
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(200):
