@@ -30,12 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose content is no text of the page.
-SILENT = "script|style|noscript|template|svg|math|iframe|object|textarea|select|button|head|title|audio|video|canvas"
+#: Elements whose content is no text of the page, each with its closing tag.
+SILENT = {
+    tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE)
+    for tag in "script style noscript template svg math iframe object textarea select button title audio video canvas".split()
+}
+#: Those that hold code, which is never text: without a closing tag they reach to the end of the page.
+CODE_TAGS = frozenset("script style".split())
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL
 )
 #: Elements that hold blocks, and further tags that end a block.
 CONTAINERS = frozenset(
@@ -121,6 +124,22 @@ def _judge(elements: list[Element], blocks: list[Block]) -> None:
         element.boilerplate = element.clutter or element.named or bool(element.parent and element.parent.boilerplate)
 
 
+def _silent_end(page: str, tag: str, attributes: str, at: int, unclosed: set[str]) -> int:
+    """Where the text goes on after the opening tag of a silent element, which ends at ``at``.
+
+    ``unclosed`` collects the tags that are not closed any more in the rest of the page.
+    """
+    if attributes.endswith("/") and tag not in CODE_TAGS:
+        return at
+    end = None if tag in unclosed else SILENT[tag].search(page, at)
+    if end:
+        return end.end()
+    unclosed.add(tag)
+    if tag in CODE_TAGS:
+        return len(page)
+    return max(at, page.find("<", at)) if tag == "title" else at
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks in order, with white space collapsed and character references decoded."""
     blocks: list[Block] = []
@@ -129,6 +148,7 @@ def text_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = in_link = 0
     heading, at = False, 0
+    unclosed: set[str] = set()
 
     def end_block() -> None:
         nonlocal linked, in_link
@@ -138,13 +158,16 @@ def text_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = in_link = 0
 
-    for found in MARKUP.finditer(page):
+    while found := MARKUP.search(page, at):
         if found.start() > at:
             parts.append(page[at : found.start()])
             linked += in_link * (found.start() - at)
         at = found.end()
         tag = (found["tag"] or "").lower()
-        if tag in INLINE_VOID:
+        if tag in SILENT:
+            if not found["close"]:
+                at = _silent_end(page, tag, found["attributes"], at, unclosed)
+        elif tag in INLINE_VOID:
             parts.append(" ")
         elif tag == "a":
             in_link = int(not found["close"])

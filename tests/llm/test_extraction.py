@@ -41,6 +41,18 @@ def test_names_around_the_article_do_not_hide_it(around):
     assert extraction.main_text(f"{around}<nav>{MENU}</nav>{article}{clutter}") == f"Flood\n{PROSE}\n{PROSE}"
 
 
+@pytest.mark.parametrize("before", [
+    "<html><head><title>T</title><meta charset=utf-8><style>p{}</style><body>", "<head><title>T</title>", "<head><title>T<body>",
+    "<svg viewBox='0 0 1 1'/>", "<math />", "<svg><path d='M0'/><text>no</text></svg>", "<button>", "<script>'<p>no</p>'</script >",
+])
+def test_silent_elements_end_where_the_text_begins(before):
+    assert extraction.main_text(f"{before}<article><p>{PROSE}</p><svg class=icon /><p>{PROSE}</p></article><svg></svg>") == f"{PROSE}\n{PROSE}"
+
+
+def test_many_unclosed_elements_take_no_longer_than_their_number():
+    assert extraction.main_text("<button><svg>" * 100_000 + f"<article><p>{PROSE}</p></article>") == PROSE
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(200):
