@@ -66,7 +66,7 @@ def measures(text: str | None, telltale: dict[str, float]) -> np.ndarray:
         min(1.0, m / 100) * (1 - len(counts) / m),
         max(counts.values(), default=0) / m,
         1 - len(set(lines)) / max(1, len(lines)),
-        sum(map(str.isdigit, text[:: max(1, size // 4096)])) / min(size, 4096),
+        sum(map(str.isdigit, text)) / size,
         min(3.0, letters / m / 5),
         float(len(raw) < 5),
         min(4.0, max(hits, default=0.0)),

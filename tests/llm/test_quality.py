@@ -48,3 +48,8 @@ def test_odd_rows_and_missing_labels(spark):
     assert quality.score_quality(docs, model).where("quality >= 0.5").count() == len(odd)
     assert quality.drop_bad_documents(docs, model).count() == len(odd)
     assert quality.score_quality(docs.where("false"), model).collect() == []
+
+
+def test_digits_are_counted_in_the_whole_text():
+    for text, share in {"ab 1 " * 1500: 0.2, "x7" * 10_000: 0.5, "word " * 5_000 + "7" * 25_000: 0.5}.items():
+        assert abs(quality.measures(text, {})[9] - share) < 1e-9
