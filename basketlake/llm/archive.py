@@ -34,7 +34,8 @@ BLANK = CRLF * 2
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{BLANK}"
 RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
-MAX_HEADER_BYTES = 1 << 16
+#: The blank line after a header, however long that is, or the next record if the header is cut off.
+HEADER_END = re.compile(rb"\r\n(?:\r\n|(?P<next>WARC/1\.[01]\r\n))")
 #: Compressed bytes handed to gzip at once: as much may be lost before a damaged place.
 FEED_BYTES = 1 << 12
 READ_SCHEMA = (
@@ -113,9 +114,12 @@ def write_archive(
 
 def _parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
     """End and fields of the valid record that starts at ``at``, or None."""
-    head_end = data.find(b"\r\n\r\n", at, at + MAX_HEADER_BYTES)
-    if not re.match(rb"WARC/1\.[01]\r\n", data[at : at + 10]) or head_end < 0:
+    if not re.match(rb"WARC/1\.[01]\r\n", data[at : at + 10]):
         return None
+    blank = HEADER_END.search(data, at)
+    if not blank or blank["next"]:
+        return None
+    head_end = blank.start()
     lines = data[at:head_end].decode("utf-8", "replace").split(CRLF)[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     size = fields.get("content-length", "")

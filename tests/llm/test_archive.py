@@ -37,6 +37,17 @@ def test_round_trip_with_copies_nulls_and_marker_text(spark, tmp_root):
     assert [r.record_id for r in got if r.record_type == "revisit"] == ["3"]
 
 
+def test_very_long_urls_are_read_back(spark, tmp_root):
+    urls = {str(i): "http://a/" + "é" * size for i, size in enumerate((40_000, 3_000_000))}
+    _, got = _round_trip(spark, tmp_root, [(int(i), url, "text", 1, None) for i, url in urls.items()])
+    assert {r.record_id: r.url for r in got} == urls
+
+
+def test_headers_without_an_end_are_one_gap():
+    got = list(archive.salvage(b"WARC/1.1\r\n" * 200_000 + _record(1, b"a")))
+    assert [r.get("problem") for r in got] == ["no valid record", None]
+
+
 def test_empty_table(spark, tmp_root):
     assert _round_trip(spark, tmp_root, [])[1] == []
 
