@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.llm import archive, contamination, extraction, lines, mixture, neighbours, quality, simhash, substrings
+from basketlake.llm import archive, contamination, extraction, lines, mixture, neighbours, personal, quality, simhash, substrings
 from basketlake.session import read_table, scratch_dir
 
 
@@ -82,3 +82,20 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where ``documents`` hold personal data.
+
+    The counts and ``base_sha256`` cover what strict patterns find, ``spans`` also what the classifier adds.
+    """
+    found = personal.find_personal_data(read_table(spark, tables_dir, "documents"))
+    strict = F.filter("personal", lambda span: span["strict"])
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(strict).cast("binary"), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans")
+    )
