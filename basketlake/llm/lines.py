@@ -180,14 +180,15 @@ def _change_filters(filters: DataFrame | None, entering: DataFrame, leaving: Dat
         table = CuckooFilter.from_bytes(old) if old else CuckooFilter.sized_for(2 * int(enters.sum()))
         table.discard(keys["key_a"].to_numpy(np.int64)[~enters])
         table.add(keys["key_a"].to_numpy(np.int64)[enters])
-        return pd.DataFrame({"shard": [shard], "filter": [table.to_bytes()]})
+        return pd.DataFrame({"shard": [shard], "filter": [table.to_bytes()], "full": [len(table.spare) > 0]})
 
+    schema = "shard int, filter binary, full boolean"
     if filters is None:
         return changes.groupBy("shard").applyInPandas(
-            lambda key, keys: build(key[0], None, keys), "shard int, filter binary"
+            lambda key, keys: build(key[0], None, keys), schema
         )
     return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(
-        lambda key, old, keys: build(key[0], old["filter"][0] if len(old) else None, keys), "shard int, filter binary"
+        lambda key, old, keys: build(key[0], old["filter"][0] if len(old) else None, keys), schema
     )
 
 
@@ -199,23 +200,32 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10) -> LineIndex:
     """Index all lines of ``docs``; both tables are stored in the shared scratch folder."""
-    references = _stored(line_references(docs, id_col, text_col, min_chars), "line-references")
+    return _index_of(_stored(line_references(docs, id_col, text_col, min_chars), "line-references"), min_chars)
+
+
+def _index_of(references: DataFrame, min_chars: int) -> LineIndex:
+    """The index with filters of the right size for ``references``."""
     shards = max(1, -(-references.count() // SHARD_ROWS))
     repeated = reference_counts(references).where("owner != last")
     return LineIndex(references, _stored(_change_filters(None, repeated, None, shards), "line-filters"), shards, min_chars)
 
 
 def _updated(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineIndex:
-    """The index with new ``references``; ``touched`` names the keys whose documents changed."""
+    """The index with new ``references``; ``touched`` names the keys whose documents changed.
+
+    When a filter has no room left, all are made anew.
+    """
     keys = touched.select(*KEY).distinct()
     shared = [
         reference_counts(r.join(keys, KEY, "left_semi")).where("owner != last").select(*KEY)
         for r in (index.references, references)
     ]
-    filters = _change_filters(
+    filters = _stored(_change_filters(
         index.filters, shared[1].join(shared[0], KEY, "left_anti"), shared[0].join(shared[1], KEY, "left_anti"), index.shards
-    )
-    return LineIndex(references, _stored(filters, "line-filters"), index.shards, index.min_chars)
+    ), "line-filters")
+    if not filters.where("full").isEmpty():
+        return _index_of(references, index.min_chars)
+    return LineIndex(references, filters, index.shards, index.min_chars)
 
 
 def add_documents(index: LineIndex, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
@@ -277,13 +287,16 @@ def drop_repeated_lines(
         _maybe_repeated(index).join(shared, KEY).where("doc_id != owner")
         .groupBy(*ROW_KEY).agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("_gone"))
     )
+    # The lines are a column of their own, used more than once, so that Spark splits each text only once.
     lines = F.split(F.coalesce(text_col, F.lit("")), "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, at: ~F.array_contains("_gone", at)), "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    kept = F.array_join(F.transform(stay, lambda at: F.get("_lines", at)), "\n")
     return (
         with_row_key(docs, id_col, text_col)
         .join(dropped.hint("shuffle_hash"), ROW_KEY, "left")
-        .withColumn("n_lines", F.size(lines).cast("long"))
+        .withColumn("_lines", lines)
+        .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dropped", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
         .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept))
-        .drop(*ROW_KEY, "_gone")
+        .drop(*ROW_KEY, "_gone", "_lines")
     )

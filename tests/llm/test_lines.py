@@ -1,6 +1,7 @@
 """Line dedup against a brute-force version, also after documents were added and removed."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -66,6 +67,28 @@ def test_documents_can_come_and_go(spark):
     assert _texts(lines.drop_repeated_lines(spark.createDataFrame(first, SCHEMA), index=index)) == _expected(first)
 
 
+def test_filters_grow_with_the_corpus(spark):
+    few = spark.createDataFrame([(1, "the first line", 1, "x"), (2, "the first line", 1, "x")], SCHEMA)
+    many = [(i, "\n".join(f"one of many lines {n}" for n in range(3000)), 1, "x") for i in (3, 4)]
+    index = lines.add_documents(lines.build_index(few), spark.createDataFrame(many, SCHEMA))
+    (row,) = index.filters.collect()
+    assert not row.full and len(lines.CuckooFilter.from_bytes(row.filter).spare) == 0
+    kept = lines.drop_repeated_lines(spark.createDataFrame(many, SCHEMA), index=index).collect()
+    assert {r.doc_id: r.n_dropped for r in kept} == {3: 0, 4: 3000}
+
+
+def test_time_grows_in_line_with_the_text(spark):
+    def seconds(count):
+        text = "\n".join(f"repeated line {n}" for n in range(count))
+        kept = lines.drop_repeated_lines(spark.createDataFrame([(1, text, 1, "x"), (2, text, 1, "x")], SCHEMA))
+        start = time.monotonic()
+        assert [r.text for r in kept.select("doc_id", "text").orderBy("doc_id").collect()] == [text, ""]
+        return time.monotonic() - start
+
+    seconds(2000)
+    assert seconds(80_000) < 4 * seconds(20_000) + 5
+
+
 @pytest.mark.parametrize("room", [1, 5000])
 def test_cuckoo_filter_never_misses_and_forgets(room):
     keys = np.random.default_rng(1).integers(-(2**62), 2**62, 6000)
