@@ -1,9 +1,10 @@
 """WARC archives: a writer that stores equal payloads once, and a reader that salvages damaged files.
 
-The writer builds every record as one string with Spark functions and saves it
-through the text sink, whose line separator is exactly the blank line that ends
-a WARC record. Files therefore go to any file system Spark can write to, with
-Spark's own commit protocol.
+The writer builds every record with Spark functions and compresses it as a gzip
+member of its own, so that a damaged place costs no other record. Members are
+saved through the text sink, to any file system Spark can write to and with
+Spark's own commit protocol: the sink ends every value with a separator, here the
+zero byte that a gzip member ends with anyway.
 
 The reader parses each file record by record. A record counts only if its
 version line, header block, length, closing blank line and payload digest all
@@ -20,6 +21,7 @@ stored.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -36,6 +38,10 @@ HTTP_HEAD = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{BLANK}
 RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 #: The blank line after a header, however long that is, or the next record if the header is cut off.
 HEADER_END = re.compile(rb"\r\n(?:\r\n|(?P<next>WARC/1\.[01]\r\n))")
+#: A member that holds nothing. Its last byte is zero, as that of every member of less than 16 MB.
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+#: Bytes of whole members that are written as one value, and values in a file.
+VALUE_BYTES, VALUES_PER_FILE = 1 << 20, 64
 #: Compressed bytes handed to gzip at once: as much may be lost before a damaged place.
 FEED_BYTES = 1 << 12
 READ_SCHEMA = (
@@ -73,14 +79,13 @@ def write_archive(
     payload_col: str = "html",
     min_revisit_bytes: int = 100,
     date: str = "1970-01-01T00:00:00Z",
-    records_per_file: int = 10_000,
 ) -> None:
-    """Write one WARC record per row to ``folder``, a new folder of gzipped parts in WARC 1.1 format.
+    """Write one WARC record per row to ``folder``, a new folder of files in gzipped WARC 1.1 format.
 
     Of rows with equal payloads of at least ``min_revisit_bytes`` bytes, the one
     with the smallest id holds the payload; the others are revisit records that
-    name it. ``records_per_file`` bounds the size of a file, which the reader
-    holds in memory.
+    name it. A file, which the reader holds in memory, has at most 64 MB, unless
+    single records are larger than a megabyte.
     """
     rows = pages.select(
         F.col(id_col).alias("_id"),
@@ -107,9 +112,30 @@ def write_archive(
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     )
-    rows.select(F.concat(head, F.lit(BLANK), block).alias("value")).write.mode("overwrite").option(
-        "lineSep", BLANK
-    ).option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(folder)
+    records = rows.select(F.concat(head, F.lit(BLANK), block, F.lit(BLANK)).cast("binary").alias("record"))
+    records.mapInArrow(_compress, "members binary").select(F.col("members").cast("string").alias("value")).write.mode(
+        "overwrite"
+    ).option("lineSep", "\0").option("maxRecordsPerFile", VALUES_PER_FILE).option("compression", "none").text(folder)
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member; members are joined into values of about ``VALUE_BYTES`` without their last byte."""
+
+    def value() -> pa.RecordBatch:
+        if members[-1][-1]:
+            members.append(EMPTY_MEMBER)
+        return pa.RecordBatch.from_arrays([pa.array([b"".join(members)[:-1]], pa.binary())], names=["members"])
+
+    members, size = [], 0
+    for batch in batches:
+        for record in batch.column(0):
+            members.append(gzip.compress(record.as_py(), 6, mtime=0))
+            size += len(members[-1])
+            if size >= VALUE_BYTES:
+                yield value()
+                members, size = [], 0
+    if members:
+        yield value()
 
 
 def _parse_record(data: bytes, at: int) -> tuple[int, dict] | None:

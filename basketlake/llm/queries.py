@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,17 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all ``pages`` to WARC files and list the records read back from them.
 
     Returns ``(page_id, payload_bytes, payload_digest, record_type, refers_to)``
-    with the size and SHA-256 of the full payload also for revisit records.
+    with the size and SHA-256 of the full payload also for revisit records. Byte
+    ranges without a valid record are logged.
     """
-    folder = scratch_dir(spark, "warc")
+    folder, listing = scratch_dir(spark, "warc"), scratch_dir(spark, "warc-records")
     archive.write_archive(read_table(spark, tables_dir, "pages"), folder)
-    records = archive.read_archive(spark, folder, payloads=False).where("problem IS NULL")
-    return archive.restore_revisits(records).select(
+    archive.read_archive(spark, folder, payloads=False).drop("payload", "url").write.mode("overwrite").parquet(listing)
+    records = spark.read.parquet(listing)
+    gaps, lost = records.where("problem IS NOT NULL").agg(F.count("*"), F.sum("length")).first()
+    if gaps:
+        logging.getLogger(__name__).warning("%d damaged places with %d bytes in %s, listed in %s", gaps, lost, folder, listing)
+    return archive.restore_revisits(records.where("problem IS NULL")).select(
         F.col("record_id").cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",

@@ -37,6 +37,22 @@ def test_round_trip_with_copies_nulls_and_marker_text(spark, tmp_root):
     assert [r.record_id for r in got if r.record_type == "revisit"] == ["3"]
 
 
+def test_damage_costs_only_the_records_it_hits(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, f"http://a/{i}", rng.randbytes(600).hex(), 1, None) for i in range(1000)] + [(1000, "u", "x" * 17_000_000, 1, None)]
+    folder = tmp_path / "warc"
+    archive.write_archive(spark.createDataFrame(rows, SCHEMA).coalesce(1), str(folder))
+    (file,) = folder.glob("part-*")
+    data = bytearray(file.read_bytes())
+    assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 1001  # other readers see plain concatenated members
+    at = len(data) // 2
+    data[at : at + 20] = bytes(20)  # damaged on purpose for this test
+    out = list(archive.salvage(bytes(data)))
+    assert sum(not r.get("problem") for r in out) in (999, 1000)
+    (gap,) = [r for r in out if r.get("problem")]
+    assert gap["start"] <= at and at < gap["start"] + gap["length"] < at + 3000
+
+
 def test_very_long_urls_are_read_back(spark, tmp_root):
     urls = {str(i): "http://a/" + "é" * size for i, size in enumerate((40_000, 3_000_000))}
     _, got = _round_trip(spark, tmp_root, [(int(i), url, "text", 1, None) for i, url in urls.items()])
