@@ -9,13 +9,16 @@ cheapest labelling of all blocks is the minimum cut of that graph, found by
 maximum flow, so a short line between paragraphs goes with them and a sentence
 inside a menu goes with the menu.
 
-Names in class or id often describe the layout (``page with-comments``), so they
-are not held against the elements around the page's article. That is the element
-marked as content which holds the most text.
+A name in class, id or role marks clutter only as a whole: ``related-posts`` does,
+``related-work`` does not. Names often describe the layout (``page with-comments``), so
+they are not held against the elements around the page's article. That is the element
+marked as content which holds the most text. Lists of links and notices about cookies
+or newsletters are clutter inside an article, too.
 
 Defined results: null and empty pages give an empty text; scripts, styles,
 comments and the like are never text; unclosed and stray tags are tolerated; a
-page without markup is one block of content.
+page without markup is one block of content. A page whose blocks all look like
+clutter keeps those that nothing marks as such. Time grows in line with the page.
 """
 
 from __future__ import annotations
@@ -33,13 +36,13 @@ from pyspark.sql import functions as F
 #: Elements whose content is no text of the page, each with its closing tag.
 SILENT = {
     tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE)
-    for tag in "script style noscript template svg math iframe object textarea select button title audio video canvas".split()
+    for tag in "script style noscript template svg annotation iframe object textarea select button title audio video canvas".split()
 }
 #: Those that hold code, which is never text: without a closing tag they reach to the end of the page.
 CODE_TAGS = frozenset("script style".split())
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL
-)
+MARKUP = re.compile(r"<(?:!--|[!?]|(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*))")
+TAG_STOP = re.compile(r"[>\"']")
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 #: Elements that hold blocks, and further tags that end a block.
 CONTAINERS = frozenset(
     "html body main article section div nav header footer aside form menu dialog ul ol dl table figure details fieldset blockquote".split()
@@ -59,8 +62,21 @@ BOILERPLATE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article main content post entry story text".split())
 HEADER_WORDS = frozenset("header masthead topbar".split())
-LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion".split())
+#: Words that add nothing to the meaning of a name, as in ``site-footer`` or ``related-posts``.
+PLACE_WORDS = frozenset(
+    "site page global top bottom left right inner outer wrap wrapper container box block area section list bar panel slot unit item items "
+    "link links button buttons icon icons text content main primary secondary body post posts article articles stories form".split()
+)
+#: Sentences of notices, in the languages that most pages are in.
+NOTICES = re.compile(
+    r"\b(?:(?:we|site|website|page) uses? cookies|accept (?:all )?cookies|cookie (?:policy|settings)|(?:verwende[nt]|nutz(?:en|t)) (?:wir )?cookies|"
+    r"utilis(?:e|ons) des cookies|(?:utiliza(?:mos)?|usamos) cookies|(?:subscribe to|sign up for) (?:our|the) newsletter)\b",
+    re.IGNORECASE,
+)
+#: Words of the longest notice.
+NOTICE_WORDS = 60
+HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -88,20 +104,35 @@ class Block:
     link_share: float
     heading: bool
     element: Element
+    clutter: bool = False
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(text)} if text else {}
+
 
+def _named(attributes: dict[str, str], words: frozenset[str]) -> bool:
+    """Whether a name in class, id or role consists of ``words``, beside words for its place."""
+    for key in ("class", "id", "role"):
+        for name in attributes.get(key, "").split():
+            parts = {part.lower() for part in WORD_PARTS.findall(name)}
+            if parts & words and parts <= words | PLACE_WORDS:
+                return True
+    return False
 
-def _open(tag: str, attributes: str, number: int, parent: Element | None) -> Element:
-    words: set[str] = set()
-    if attributes:
-        for found in LABELS.findall(attributes):
-            words.update(w.lower() for w in WORD_PARTS.findall("".join(found)))
+
+def _open(tag: str, attributes: dict[str, str], number: int, parent: Element | None) -> Element:
+    hidden = (
+        attributes.get("hidden", "no") in ("", "hidden", "true") or attributes.get("aria-hidden", "").lower() == "true"
+        or bool(HIDING_STYLE.search(attributes.get("style", "")))
+    )
     inside = bool(parent and parent.content)
     clutter = (
         bool(parent and parent.clutter) or tag in BOILERPLATE_TAGS - {"form"} or (tag == "header" and not inside)
-        or bool(attributes and HIDDEN.search(attributes))
+        or hidden
     )
-    labelled = tag not in PAGE_TAGS and bool(words & BOILERPLATE_WORDS or (words & HEADER_WORDS and not inside))
-    marked = tag in CONTENT_TAGS or bool(words & CONTENT_WORDS)
+    labelled = tag not in PAGE_TAGS and (_named(attributes, BOILERPLATE_WORDS) or (not inside and _named(attributes, HEADER_WORDS)))
+    marked = tag in CONTENT_TAGS or _named(attributes, CONTENT_WORDS)
     # Pages may lie in one form as a whole, so a form is judged like a name.
     element = Element(tag, number, parent, inside or marked, clutter, labelled or tag == "form")
     if not clutter:
@@ -120,10 +151,38 @@ def _judge(elements: list[Element], blocks: list[Block]) -> None:
     while around:
         around.named = False
         around = around.parent
+    _mark_link_lists(blocks)
     for element in elements:
         element.boilerplate = element.clutter or element.named or bool(element.parent and element.parent.boilerplate)
 
 
+def _mark_link_lists(blocks: list[Block]) -> None:
+    """Lists of several entries that are nearly all links are menus, wherever they stand."""
+    entries: dict[int, list[Block]] = {}
+    for block in blocks:
+        if block.element.tag in ("ul", "ol"):
+            entries.setdefault(block.element.number, []).append(block)
+    for found in entries.values():
+        size = sum(len(block.text) for block in found)
+        if len(found) > 1 and sum(block.link_share * len(block.text) for block in found) > 0.8 * size:
+            found[0].element.clutter = True
+
+
+def _tag_end(page: str, at: int, unclosed: set[str]) -> int:
+    """Where the tag ends whose name ends at ``at``, or -1. A quote that is not closed is like any other character."""
+    while stop := TAG_STOP.search(page, at):
+        at = stop.end()
+        if stop[0] == ">":
+            return at
+        if stop[0] not in unclosed:
+            closing = page.find(stop[0], at)
+            if closing < 0:
+                unclosed.add(stop[0])
+            else:
+                at = closing + 1
+    return -1
+
+
 def _silent_end(page: str, tag: str, attributes: str, at: int, unclosed: set[str]) -> int:
     """Where the text goes on after the opening tag of a silent element, which ends at ``at``.
 
@@ -147,42 +206,58 @@ def text_blocks(page: str) -> list[Block]:
     elements = [here]
     parts: list[str] = []
     linked = in_link = 0
-    heading, at = False, 0
+    heading, clutter, at = False, False, 0
     unclosed: set[str] = set()
+    advert: str | None = None  # an inline element whose text is left out
 
     def end_block() -> None:
         nonlocal linked, in_link
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, min(1.0, linked / len(text)), heading, here))
+            blocks.append(Block(text, min(1.0, linked / len(text)), heading, here, clutter))
         parts.clear()
         linked = in_link = 0
 
     while found := MARKUP.search(page, at):
-        if found.start() > at:
+        if found.start() > at and not advert:
             parts.append(page[at : found.start()])
             linked += in_link * (found.start() - at)
-        at = found.end()
         tag = (found["tag"] or "").lower()
+        if not tag:
+            end = page.find("-->" if found[0] == "<!--" else ">", found.end())
+            at = len(page) if end < 0 else end + (3 if found[0] == "<!--" else 1)
+            continue
+        at = _tag_end(page, found.end(), unclosed)
+        if at < 0:  # no tag ends any more
+            at = found.start()
+            break
+        inner = page[found.end() : at - 1]
         if tag in SILENT:
             if not found["close"]:
-                at = _silent_end(page, tag, found["attributes"], at, unclosed)
+                at = _silent_end(page, tag, inner, at, unclosed)
         elif tag in INLINE_VOID:
             parts.append(" ")
         elif tag == "a":
             in_link = int(not found["close"])
         elif tag in BREAKS:
             end_block()
+            advert = None
+            attributes = {} if found["close"] else _attributes(inner)
             heading = tag[0] == "h" and tag[1:].isdigit() and not found["close"]
+            clutter = tag not in CONTAINERS and _named(attributes, BOILERPLATE_WORDS)
             if tag in CONTAINERS:
                 if not found["close"]:
-                    here = _open(tag, found["attributes"], len(elements), here)
+                    here = _open(tag, attributes, len(elements), here)
                     elements.append(here)
                 else:
                     match = here
                     while match.parent and match.tag != tag:
                         match = match.parent
                     here = match.parent or here  # a stray closing tag changes nothing
+        elif found["close"]:
+            advert = None if advert == tag else advert
+        elif not advert and inner and _named(_attributes(inner), ADVERT_WORDS):
+            advert = tag
     parts.append(page[at:])
     end_block()
     _judge(elements, blocks)
@@ -194,8 +269,14 @@ def label_costs(block: Block) -> tuple[float, float]:
     words = block.text.count(" ") + 1
     prose = min(2.0, words / 15) + 0.5 * (block.text[-1] in ".!?:;\"'»”…")
     content = prose + (5.0 if block.element.content else 0.0) + (0.5 if block.heading else 0.0)
-    clutter = 3.0 * block.link_share + (0.0 if block.element.content else 0.9)
-    return content, clutter + (12.0 if block.element.boilerplate else 0.0)
+    clutter = 3.0 * block.link_share + (0.0 if block.element.content else 0.5)
+    return content, clutter + (12.0 if is_marked(block) else 0.0)
+
+
+def is_marked(block: Block) -> bool:
+    """Whether a name, a tag or the wording says that the block is clutter."""
+    notice = block.text.count(" ") < NOTICE_WORDS and NOTICES.search(block.text)
+    return block.clutter or block.element.boilerplate or bool(notice)
 
 
 def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
@@ -256,6 +337,8 @@ def main_text(page: str | None) -> str:
     if len(blocks) == 1 and "<" not in (page or ""):
         return blocks[0].text
     content = minimum_cut([label_costs(b) for b in blocks], _edges(blocks))
+    if not any(content):  # a very short page, or one text among many links
+        content = [b.link_share < 0.5 and not is_marked(b) for b in blocks]
     return "\n".join(b.text for b, keep in zip(blocks, content) if keep)
 
 

@@ -1,9 +1,11 @@
 """Main text of made-up pages, and the cut against all labellings of small graphs."""
 
+import html
 import itertools
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -25,6 +27,27 @@ PAGES = {
 }
 
 
+LINKED = f"<p><a href='/x'>{PROSE}</a></p>"
+PAGES |= {
+    "harmless attributes": (f"<main class='flex hidden md:block'><article data-title='The hidden cost' data-id='menu'><p>{PROSE}</p></article></main>", PROSE),
+    "hidden": (f"<article><p>{PROSE}</p><div hidden>{PROSE}</div><div aria-hidden=true>{PROSE}</div><div style='display: none'>{PROSE}</div></article>", PROSE),
+    "linked paragraph": (f"<div><p>{PROSE}</p>{LINKED}<p>{PROSE}</p></div>", f"{PROSE}\n{PROSE}"),
+    "short page": ("<div><p>Closed today</p></div>", "Closed today"),
+    "small adverts": (f"<article><p class='advert'>{PROSE}</p><p>The river <span class='ad'>buy boats</span>rose.</p></article>", "The river rose."),
+    "menu and notice inside": (f"<article><p>{PROSE}</p>{MENU}<p>We use cookies to improve this page.</p><p>{PROSE}</p></article>", f"{PROSE}\n{PROSE}"),
+    "names that only sound like clutter": (f"<article><section class='related-work'><p>{PROSE}</p></section><div class='share-price-table'><p>{PROSE}</p></div>"
+                                           "<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math>.</p></article>", f"{PROSE}\n{PROSE}\nSo a=2."),
+    "unclosed quote": (f"<article><p title='it>{PROSE}</p></article>", PROSE),
+}
+
+
+@pytest.mark.parametrize("page", ["<a title='x>" * 40_001, '<p "' * 160_000, "<!" * 200_000, "<b <i" * 100_000, "<p class=" + "a-" * 200_000, "<ul><li>" * 30_000])
+def test_time_grows_in_line_with_broken_pages(page):
+    start = time.monotonic()
+    extraction.main_text(page)
+    assert time.monotonic() - start < 3
+
+
 @pytest.mark.parametrize("name", PAGES)
 def test_main_text(name):
     page, want = PAGES[name]
@@ -73,8 +96,9 @@ def test_pages_table(spark):
     rows = {r.page_id: r.text for r in extraction.extract_main_text(pages).collect()}
     for r in pages.collect():
         inside = re.search("<article>(.*)</article>", r.html, re.DOTALL)[1]
-        want = [" ".join(re.sub("<[^>]*>", " ", x).split()) for x in re.split("</?p>|</?h1>", inside)]
-        assert re.sub("&[^;]*;", "", rows[r.page_id]).split("\n")[0] and len(rows[r.page_id].split("\n")) == len([x for x in want if x])
+        blocks = (re.sub("<[^>]*>", "", x.replace("<br>", " ")) for x in re.split("</?p>|</?h1>", inside))
+        want = [" ".join(html.unescape(x).split()) for x in blocks]
+        assert rows[r.page_id] == "\n".join(x for x in want if x)
 
 
 def test_odd_rows(spark):
