@@ -87,8 +87,8 @@ class QualityModel:
         return float(np.clip(measures(text, self.telltale) @ self.weights, -12, 12))
 
 
-def _telltale_words(sample: DataFrame, least_documents: int, least_evidence: float, most_words: int) -> dict[str, float]:
-    """Words with at least ``least_evidence`` log odds for a bad document, the strongest ``most_words``."""
+def _telltale_words(sample: DataFrame, least_documents: int, least_evidence: float) -> dict[str, float]:
+    """Words with at least ``least_evidence`` log odds for a bad document; the sample bounds their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -109,7 +109,6 @@ def _telltale_words(sample: DataFrame, least_documents: int, least_evidence: flo
         .where(F.col("bad") >= least_documents)
         .withColumn("evidence", F.log((F.col("bad") + 0.1) / (F.col("fine") + 0.5) * ratio))
         .where(F.col("evidence") >= least_evidence)
-        .orderBy(F.desc("evidence"), "word").limit(most_words)
     )
     return {r["word"]: r["evidence"] for r in found.collect()}
 
@@ -130,7 +129,7 @@ def _fit(seen: np.ndarray, good: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, good: Column, sample_rows: int = 20_000, least_documents: int = 3,
-    least_evidence: float = 3.0, most_words: int = 50_000, id_col: str = "doc_id", text_col: str = "text",
+    least_evidence: float = 3.0, id_col: str = "doc_id", text_col: str = "text",
 ) -> QualityModel:
     """Fit the text model on about ``sample_rows`` labelled documents, fixed by their ids.
 
@@ -149,7 +148,7 @@ def fit_quality(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "id")
     texts.repartition(SAMPLE_PARTS, "id").write.mode("overwrite").parquet(folder)
     sample = docs.sparkSession.read.parquet(folder)
-    limits = (least_documents, least_evidence, most_words)
+    limits = (least_documents, least_evidence)
     other = [_telltale_words(sample.where(f"half = {half}"), *limits) for half in (1, 0)]
     telltale = _telltale_words(sample, *limits)
 

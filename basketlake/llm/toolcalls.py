@@ -39,15 +39,20 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def is_of_type(value: object, kind: str) -> bool:
+    return isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("number", "integer"))
+
+
 def schema_faults(value: object, schema: dict, path: str = "arguments") -> list[str]:
     """Where ``value`` breaks a JSON schema made of types, enums, required and known properties, items and limits."""
     if isinstance(value, dict) and set(value) == {"$from"}:
         return []  # known only once the other call has run
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind in ("number", "integer"))):
-        return [f"{path} is not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_of_type(value, kind) for kind in kinds):
+        return [f"{path} is not of type {' or '.join(kinds)}"]
     faults = [f"{path} is none of the allowed values"] if "enum" in schema and value not in schema["enum"] else []
-    if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
+    if isinstance(value, (int, float)) and not isinstance(value, bool) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         faults.append(f"{path} is out of range")
     if isinstance(value, dict):
         known = schema.get("properties", {})

@@ -40,3 +40,9 @@ def test_faults_are_told_and_nothing_is_lost(spark):
                  "c: unknown tool", "None: arguments are not JSON", "d: no result", "in a circle"):
         assert any(part in p for p in bad[0].problems), part
     assert _link(spark, []) == []
+
+
+def test_types_may_be_alternatives():
+    schema = {"type": "object", "properties": {"n": {"type": ["integer", "null"]}, "on": {"type": "boolean", "minimum": 1}}}
+    assert t.schema_faults({"n": None, "on": False}, schema) == t.schema_faults({"n": 3}, schema) == []
+    assert t.schema_faults({"n": True}, schema) == ["arguments.n is not of type integer or null"]
