@@ -206,17 +206,16 @@ def merge_batches(
 ) -> DataFrame:
     """Merge ``(name, DataFrame)`` batches, in order, into the keyed table at ``target``.
 
-    Unseen keys are inserted and a stored row is replaced only by a strictly
-    newer version; a batch costs what it holds, not what the table holds. A
-    batch is recorded in ``log`` once merged, and batches already recorded are
-    skipped, so a restarted run resumes after the last merged batch; replaying
-    a batch anyway changes nothing.
+    A batch is stored as it is and costs what it holds; the returned table has
+    the newest version of every key. A batch is recorded in ``log`` once merged,
+    and batches already recorded are skipped, so a restarted run resumes after
+    the last merged batch; merging a batch again changes nothing.
     """
-    fold = tables.newest(key, version)
     done = tables.merged_batches(spark, log)
     for name, batch in batches:
         if name in done:
             continue
-        tables.append(batch, target, fold)
+        tables.append(latest_versions(batch, key, version), target, len(done))
         tables.record_batch(spark, log, name)
-    return tables.read_rows(spark, target, fold)
+        done.append(name)
+    return latest_versions(tables.read_batches(spark, target).drop(tables.BATCH), key, version)
