@@ -15,6 +15,7 @@ TABLES = [
     "category_tree",
     "stores",
     "shoppers",
+    "card_forms",
     "inbound_files",
 ]
 
