@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.operators import recommend as rec
+from basketlake.operators.walks import rarely_combined, walk_recommendations
 from basketlake.session import read_table
 
 # The chain's reusable carrier bag: the most sold product, on about a tenth of
@@ -102,3 +103,9 @@ def cross_sell_lists(lines: DataFrame, k: int = 5) -> DataFrame:
 def up_sell_lists(lines: DataFrame, k: int = 5) -> DataFrame:
     """Gold shape: ``(customer_id, recommended_product_ids)`` in rank order."""
     return rec.to_lists(rec.up_sell(lines, k=k), rec.CUSTOMER)
+
+
+def long_tail_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products for every rarely sold one, through the wider purchases of the people who bought it."""
+    lines = _lines(spark, tables_dir)
+    return walk_recommendations(lines, rarely_combined(lines))
