@@ -41,6 +41,8 @@ def similar_names(left: DataFrame, right: DataFrame, on: Sequence[str], name: st
     whole and moves by at most ``most`` places. So the right names are stored
     by piece, the left ones ask for the pieces they could hold, and only names
     that share one are compared. That also splits up a birth date many people have.
+    A name makes some 70 such rows, far more than the size of its table suggests,
+    so neither side is ever broadcast.
     """
     named = [side.where(F.length(name) > 0).withColumn("_size", F.length(name)) for side in (left, right)]
     key = [*on, "_whole", "_piece", "_text"]
@@ -58,8 +60,7 @@ def similar_names(left: DataFrame, right: DataFrame, on: Sequence[str], name: st
             *on, "_whole", F.col("_p.piece").alias("_piece"), F.col(name).substr(F.col("_at") + 1, F.col("_p.length")).alias("_text"),
             F.col(name).alias("_left_name"), *[c for c in left.columns if c not in (*on, name)],
         )
-        .distinct()
     )
     distance = F.levenshtein("_left_name", "_right_name", most)  # -1 if there are more
-    near = asked.join(stored, key).withColumn("distance", distance).where("distance >= 0")
+    near = asked.hint("merge").join(stored, key).withColumn("distance", distance).where("distance >= 0")
     return near.drop(*key, "_left_name", "_right_name").distinct()

@@ -36,6 +36,15 @@ def test_finds_what_comparing_all_names_finds(spark, most):
     assert sorted((r.a, r.b, r.distance) for r in got.collect()) == want and want
 
 
+def test_pieces_of_names_are_not_broadcast(spark, tmp_path, capsys):
+    """A stored table looks small, but its names make many rows of pieces."""
+    spark.createDataFrame([(1, 1, "ana lima")], "a long, born int, name string").write.parquet(str(tmp_path / "names"))
+    left = spark.read.parquet(str(tmp_path / "names"))
+    similar_names(left, left.withColumnRenamed("a", "b"), ["born"], "name").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_case_accents_and_spacing_do_not_count(spark):
     names = spark.createDataFrame([(" JOÃO  da\tSilva ",), ("João da silva",), (" ",), (None,)], "n string")
     assert [r[0] for r in names.select(comparable_name("n")).collect()] == ["joao da silva", "joao da silva", "", None]
