@@ -1,5 +1,7 @@
 """Receipts are dealt to tasks by the pairs they make, not by their rows."""
 
+from collections import Counter
+
 from basketlake.operators import recommend as rec
 
 
@@ -12,3 +14,20 @@ def test_more_pairs_get_more_tasks(spark, monkeypatch):
 
 def test_no_lines_make_no_pairs(spark):
     assert rec.co_purchase_counts(spark.range(0).selectExpr("id AS sale_id", "id AS product_id")).collect() == []
+
+
+def test_scores_are_added_up_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Product 0 has more pairs than a task should hold; its targets are dealt to several."""
+    monkeypatch.setattr(rec, "PAIRS_PER_TASK", 20)
+    sales = [(sale, product) for sale in range(30) for product in (0, 0, sale % 7 + 1, sale % 4 + 10, sale + 20)]
+    lines = spark.createDataFrame(sales, "sale_id long, product_id long")
+    want = Counter((a, t) for sale, a in sales for other, t in sales if sale == other and a != t)
+    scores = rec.co_purchase_counts(lines)
+    assert scores.rdd.getNumPartitions() == 19  # 360 ordered pairs
+    assert sorted(map(tuple, scores.collect())) == sorted((*pair, score) for pair, score in want.items())
+    best = [
+        (a, t, want[a, t], rank)
+        for a in sorted({a for a, _ in want})
+        for rank, t in enumerate(sorted((t for x, t in want if x == a), key=lambda t: (-want[a, t], t))[:3], 1)
+    ]
+    assert sorted(map(tuple, rec.cross_sell(lines, k=3).collect())) == sorted(best)
