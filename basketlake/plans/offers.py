@@ -108,14 +108,21 @@ def recommend_for_carts(lines: DataFrame, carts: DataFrame, k: int = 5) -> DataF
     """The ``k`` best products for each cart of ``(cart_id, product_id)``, from the lists of all it holds.
 
     A product's score is the sum of its scores on those lists; what is in the
-    cart is never offered. Repeated rows of ``carts`` change nothing.
+    cart is never offered. Repeated rows of ``carts`` change nothing. Carts are
+    dealt to as many tasks as their offers need, and each is answered in one place.
     """
-    carts = carts.where(F.col("cart_id").isNotNull() & F.col(rec.PRODUCT).isNotNull()).distinct()
-    listed = rec.join_best_sellers(carts, _packed_cross_sell(lines, k), [rec.PRODUCT], ["targets"], spread_by="cart_id")
+    carts = carts.where(F.col("cart_id").isNotNull() & F.col(rec.PRODUCT).isNotNull())
+    tasks = rec.task_count(carts, k * carts.count())
+    carts = carts.distinct()
+    listed = rec.join_best_sellers(
+        carts, _packed_cross_sell(lines, k), [rec.PRODUCT], ["targets"], spread_by="cart_id", tasks=tasks
+    )
+    offered = listed.select("cart_id", F.inline("targets"))
+    held = carts.select("cart_id", F.col(rec.PRODUCT).cast(offered.schema[rec.TARGET].dataType).alias(rec.TARGET), F.lit(None).cast("long").alias("pairs"))
     offers = (
-        listed.select("cart_id", F.inline("targets"))
-        .groupBy("cart_id", rec.TARGET).agg(F.sum("pairs").alias("score"))
-        .join(carts.withColumnRenamed(rec.PRODUCT, rec.TARGET), ["cart_id", rec.TARGET], "left_anti")
+        offered.unionByName(held).repartition(tasks, "cart_id")
+        .groupBy("cart_id", rec.TARGET).agg(F.sum("pairs").alias("score"), F.bool_or(F.col("pairs").isNull()).alias("_held"))
+        .where(~F.col("_held"))
     )
     return rec.rank_targets(offers, k, key="cart_id")
 

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from basketlake.operators import recommend as rec
 from basketlake.plans import erasure, gold, offers, reference_sql
 from basketlake.session import read_table
 from basketlake.sources.lake import read_gold, write_silver
@@ -35,6 +36,13 @@ def test_cart_combines_the_lists_of_its_products(spark):
     assert got == [("both", 30, 3, 1), ("both", 40, 1, 2), ("one", 20, 1, 2), ("one", 30, 2, 1)]
 
 
+def test_carts_are_dealt_to_tasks_by_their_offers(spark, monkeypatch):
+    monkeypatch.setattr(rec, "PAIRS_PER_TASK", 20)
+    lines = spark.range(40).selectExpr("id % 10 AS sale_id", "id AS product_id")
+    carts = lines.withColumnRenamed("sale_id", "cart_id")
+    assert offers.recommend_for_carts(lines, carts).rdd.getNumPartitions() == 11  # 40 products with up to 5 offers each
+
+
 def test_deleted_accounts_leave_no_file_behind(spark, tmp_path):
     tables, silver = data_dir("sf0.001"), str(tmp_path / "silver" / "receipt_lines")
     lines = read_table(spark, tables, "receipt_lines")
