@@ -27,6 +27,7 @@ def _expected(texts, length):
 @pytest.mark.parametrize("shard", [8 << 20, 2000])
 def test_equals_counting(spark, monkeypatch, shard):
     monkeypatch.setattr(substrings, "SHARD_BYTES", shard)
+    monkeypatch.setattr(substrings, "PORTION", shard // 4)
     monkeypatch.setattr(substrings, "STRETCH", 700)
     rng = random.Random(8)
     prose = lambda n: " ".join(rng.choice(["the", "öl", "of", "river", "boat", "an", "x"]) for _ in range(n))
@@ -42,3 +43,13 @@ def test_equals_counting(spark, monkeypatch, shard):
 
 def test_empty_table(spark):
     assert substrings.remove_repeated_strings(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_filed_together_have_the_pieces_of_each():
+    rng = random.Random(4)
+    texts = [bytes(rng.choice(b"abc ") for _ in range(rng.randrange(64, 400))) for _ in range(40)]
+    texts += [texts[0][:64], texts[1] + texts[2]]
+    text, start, count, key, _ = substrings.file_texts(texts, 64)
+    for number, data in enumerate(texts):
+        mine = text == number
+        assert [c[mine].tolist() for c in (start, count, key)] == [c.tolist() for c in substrings.file_pieces(data, 64)]

@@ -1,5 +1,6 @@
 """Induced sorting against counting all substrings."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -38,3 +39,15 @@ def test_common_prefix_counts_whole_bytes():
         for j in range(20):
             want = next((k for k in range(16) if max(i, j) + k >= len(data) or data[i + k] != data[j + k]), 16)
             assert got[i, j] == want or i == j
+
+
+def test_memory_stays_near_the_size_of_the_text():
+    text = np.random.default_rng(2).integers(97, 123, 1 << 20).astype(np.uint8)
+    text[::500] = suffixes.END
+    text[-1] = suffixes.END
+    tracemalloc.start()
+    try:
+        suffixes.repeated_starts(text, 400)
+        assert tracemalloc.get_traced_memory()[1] < 55 * len(text)
+    finally:
+        tracemalloc.stop()
