recommendation_coverage: deal receipts out once for both uses of the pair step

Symptom: Cross-sell scoring shuffled far more than it read, and scanned the sales lines once more just to count each product's partners.
Evidence: On 4.5 million sales lines the partner count grouped and dealt out all receipts a second time: 74 MB of shuffle and one full scan.
Fix: Partners are counted from the same receipt lists that the pairs are formed from, so the plan reuses their exchange.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1271 -> 1183 s, shuffle 8.55 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.92 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 569 -> 537 MB; at 6 GB of input CPU 10655 -> 6685 s, shuffle 59.96 -> 42.93 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 5.52 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1246 -> 1076 s, shuffle 7.67 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.86 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 569 -> 537 MB.

@@ -214,11 +214,12 @@ def pair_scores_by_anchor(counts: DataFrame, basket: str, product: str, k: int |
         F.col(basket).alias(BASKET), F.col(product).alias(PRODUCT), *[F.col(c).cast("long").alias(c) for c in numbers]
     )
     pairs = _pair_total(counts, BASKET)
-    spread = spread_receipts(counts, BASKET, pairs)
-    receipts = spread.groupBy(BASKET).agg(F.collect_list(F.struct(PRODUCT, *numbers)).alias("_all"))
+    receipts = spread_receipts(counts, BASKET, pairs).groupBy(BASKET).agg(F.collect_list(F.struct(PRODUCT, *numbers)).alias("_all"))
     rows = receipts.where(F.size("_all") > 1).select(F.explode("_all").alias("_row"), "_all").select("_row.*", "_all", F.lit(0).alias("_part"))
     if 2 * pairs > PAIRS_PER_TASK:
-        partners = spread.withColumn("_others", F.count(F.lit(1)).over(Window.partitionBy(BASKET)) - 1)
+        # Counted on the same receipts, so the plan deals them out once for both uses.
+        sold = receipts.select(F.col(f"_all.{PRODUCT}").alias("_sold"), (F.size("_all") - 1).alias("_others"))
+        partners = sold.select(F.explode("_sold").alias(PRODUCT), "_others")
         parts = partners.groupBy(PRODUCT).agg(F.ceil(F.sum("_others") / PAIRS_PER_TASK).cast("int").alias("_parts"))
         # At most one row for every PAIRS_PER_TASK pairs.
         rows = rows.drop("_part").join(F.broadcast(parts.where("_parts > 1")), PRODUCT, "left")

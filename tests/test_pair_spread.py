@@ -31,3 +31,16 @@ def test_scores_are_added_up_in_tasks_of_bounded_size(spark, monkeypatch):
         for rank, t in enumerate(sorted((t for x, t in want if x == a), key=lambda t: (-want[a, t], t))[:3], 1)
     ]
     assert sorted(map(tuple, rec.cross_sell(lines, k=3).collect())) == sorted(best)
+
+
+def test_receipts_are_dealt_out_once(spark, tmp_path, monkeypatch, capsys):
+    """Counting an anchor's partners reuses the receipts that its pairs are formed from, also with repeated and incomplete lines."""
+    monkeypatch.setattr(rec, "PAIRS_PER_TASK", 20)
+    sales = [(sale, product) for sale in (*range(12), None) for product in (0, 0, None, sale, 20)] + [(99, 7)]
+    spark.createDataFrame(sales, "sale_id long, product_id long").write.parquet(str(tmp_path / "lines"))
+    scores = rec.co_purchase_counts(spark.read.parquet(str(tmp_path / "lines")))
+    want = Counter((a, t) for sale, a in sales for other, t in sales if sale == other and None not in (sale, a, t) and a != t)
+    assert sorted(map(tuple, scores.collect())) == sorted((*pair, score) for pair, score in want.items())
+    scores.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
