recommendation_coverage: send one score for all products that are equally often on a receipt

Symptom: The shuffle that brings products to the task of their anchor was the largest of the query.
Evidence: On 4.5 million sales lines it wrote 367 of 672 MB; without the line count that went along with every single product, a trial wrote a third less.
Fix: Products that are equally often on a receipt travel as one list with one score. Lists that would add nothing are dropped before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1271 -> 1183 s, shuffle 8.55 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.92 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 569 -> 537 MB; at 6 GB of input CPU 10655 -> 6685 s, shuffle 59.96 -> 42.93 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 5.52 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1246 -> 1076 s, shuffle 7.67 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.86 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 569 -> 537 MB.

@@ -175,11 +175,7 @@ def _add_up_pairs(k: int | None):
         formed = []
         for batch in batches:
             row = pc.list_parent_indices(batch["targets"])
-            score = pc.multiply(batch["n"].take(row), pc.list_flatten(batch["times"]))
-            if "before" in batch.schema.names:
-                score = pc.subtract(score, pc.multiply(batch["before"].take(row), pc.list_flatten(batch["times_before"])))
-            pairs = pa.table({PRODUCT: batch[PRODUCT].take(row), TARGET: pc.list_flatten(batch["targets"]), "score": score})
-            formed.append(pairs.filter((pc.field(PRODUCT) != pc.field(TARGET)) & (pc.field("score") != 0)))
+            formed.append(pa.table({PRODUCT: batch[PRODUCT].take(row), TARGET: pc.list_flatten(batch["targets"]), "score": batch["score"].take(row)}))
         pairs = pa.concat_tables(formed) if formed else []
         if not len(pairs):
             return
@@ -204,7 +200,9 @@ def pair_scores_by_anchor(counts: DataFrame, basket: str, product: str, k: int |
 
     Most pairs are on one receipt only, so adding them up before a shuffle
     saves little. Instead, every row of a receipt takes the receipt's products
-    along to the task of its anchor. Pairs exist only there, about
+    along to the task of its anchor. Products that are equally often on the
+    receipt get the same score from an anchor, so they travel as one list with
+    one score. Pairs exist only in that task, about
     ``PAIRS_PER_TASK`` at a time, and are added up and ranked where they are formed.
     An anchor with more pairs than that is dealt to several tasks, each with a
     share of the targets. With a column ``before``, a score is what ``n`` adds to it.
@@ -214,22 +212,28 @@ def pair_scores_by_anchor(counts: DataFrame, basket: str, product: str, k: int |
         F.col(basket).alias(BASKET), F.col(product).alias(PRODUCT), *[F.col(c).cast("long").alias(c) for c in numbers]
     )
     pairs = _pair_total(counts, BASKET)
-    receipts = spread_receipts(counts, BASKET, pairs).groupBy(BASKET).agg(F.collect_list(F.struct(PRODUCT, *numbers)).alias("_all"))
-    rows = receipts.where(F.size("_all") > 1).select(F.explode("_all").alias("_row"), "_all").select("_row.*", "_all", F.lit(0).alias("_part"))
+    alike = spread_receipts(counts, BASKET, pairs).groupBy(BASKET, *numbers).agg(F.collect_list(PRODUCT).alias("products"))
+    receipts = alike.groupBy(BASKET).agg(F.collect_list(F.struct(*numbers, "products")).alias("_all"))
+    groups = receipts.select(F.explode("_all").alias("_own"), "_all")
+    anchors = groups.select(F.explode("_own.products").alias(PRODUCT), F.struct(*[f"_own.{c}" for c in numbers]).alias("_own"), "_all")
+    score = F.col("_own.n") * F.col("_other.n")
+    if "before" in numbers:
+        score = score - F.col("_own.before") * F.col("_other.before")
+    rows = anchors.select(PRODUCT, "_own", F.explode("_all").alias("_other")).select(
+        PRODUCT, F.lit(0).alias("_part"), score.alias("score"), F.array_remove("_other.products", F.col(PRODUCT)).alias("targets")
+    )
     if 2 * pairs > PAIRS_PER_TASK:
         # Counted on the same receipts, so the plan deals them out once for both uses.
-        sold = receipts.select(F.col(f"_all.{PRODUCT}").alias("_sold"), (F.size("_all") - 1).alias("_others"))
+        sold = receipts.select(F.flatten("_all.products").alias("_sold")).withColumn("_others", F.size("_sold") - 1)
         partners = sold.select(F.explode("_sold").alias(PRODUCT), "_others")
         parts = partners.groupBy(PRODUCT).agg(F.ceil(F.sum("_others") / PAIRS_PER_TASK).cast("int").alias("_parts"))
         # At most one row for every PAIRS_PER_TASK pairs.
         rows = rows.drop("_part").join(F.broadcast(parts.where("_parts > 1")), PRODUCT, "left")
         rows = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)))
-        share = F.filter("_all", lambda other: F.pmod(F.xxhash64(other[PRODUCT]), F.col("_parts")) == F.col("_part"))
-        rows = rows.withColumn("_all", F.when(F.col("_parts").isNull(), F.col("_all")).otherwise(share))
-    lists = {PRODUCT: "targets", "n": "times", "before": "times_before"}
-    dealt = rows.select(
-        PRODUCT, "_part", *numbers, *[F.col(f"_all.{c}").alias(lists[c]) for c in (PRODUCT, *numbers)]
-    ).repartition(task_count(counts, 2 * pairs), PRODUCT, "_part")
+        share = F.filter("targets", lambda target: F.pmod(F.xxhash64(target), F.col("_parts")) == F.col("_part"))
+        rows = rows.withColumn("targets", F.when(F.col("_parts").isNull(), F.col("targets")).otherwise(share))
+    dealt = rows.where((F.col("score") != 0) & (F.size("targets") > 0)).select(PRODUCT, "_part", "score", "targets")
+    dealt = dealt.repartition(task_count(counts, 2 * pairs), PRODUCT, "_part")
     ids = counts.schema[PRODUCT].dataType.simpleString()
     return dealt.mapInArrow(_add_up_pairs(k), f"{PRODUCT} {ids}, {TARGET} {ids}, score long")
 

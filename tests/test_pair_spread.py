@@ -1,5 +1,6 @@
 """Receipts are dealt to tasks by the pairs they make, not by their rows."""
 
+import re
 from collections import Counter
 
 from basketlake.operators import recommend as rec
@@ -44,3 +45,20 @@ def test_receipts_are_dealt_out_once(spark, tmp_path, monkeypatch, capsys):
     scores.explain()
     plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+
+
+def test_products_equally_often_on_a_receipt_share_a_score(spark, capsys):
+    """A row that is dealt out has one score for all its targets, not one for each."""
+    sales = [(1, product) for product in (1, 2, 2, 3, 3, 3, 4, 5, 5)] + [(2, 1), (2, 2), (3, 1), (None, 1), (None, 2), (1, None)]
+    scores = rec.co_purchase_counts(spark.createDataFrame(sales, "sale_id long, product_id long"))
+    want = Counter((a, t) for sale, a in sales for other, t in sales if sale == other and None not in (sale, a, t) and a != t)
+    assert sorted(map(tuple, scores.collect())) == sorted((*pair, score) for pair, score in want.items())
+    scores.explain("extended")
+    assert re.search(r"MapInArrow add_up\(product_id#\d+L, _part#\d+, score#\d+L, targets#\d+\)", capsys.readouterr().out)
+
+
+def test_receipts_without_a_change_add_no_scores(spark):
+    """Lines that were there before score nothing again; a new line scores with all of them."""
+    counts = spark.createDataFrame([(1, 10, 2, 2), (1, 20, 1, 1), (1, 30, 3, 1), (2, 10, 1, 1), (2, 20, 1, 1)], "sale_id long, product_id long, n long, before long")
+    got = {tuple(r) for r in rec.pair_scores_by_anchor(counts, "sale_id", "product_id").collect()}
+    assert got == {(10, 30, 4), (30, 10, 4), (20, 30, 2), (30, 20, 2)}
